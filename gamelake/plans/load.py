@@ -157,3 +157,30 @@ def incremental_load(load: MatchLoad, store: TableStore) -> DataFrame:
 def default_store(spark: SparkSession, purpose: str) -> TableStore:
     """A new, empty store for one run of a job."""
     return TableStore(spark, scratch_path(spark, purpose))
+
+
+def _stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Backfill into a new store and read one stored table back."""
+    store = default_store(spark, f"load-{name}")
+    backfill(MatchLoad.from_landed(spark, source_dir), store)
+    return store.read(name)
+
+
+def load_matches_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "matches")
+
+
+def load_player_info_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "player_info")
+
+
+def load_champs_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "champs")
+
+
+def load_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "items")
+
+
+def load_champ_stats_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "champ_stats")
