@@ -89,11 +89,12 @@ def rate(numerator: Column, denominator: Column) -> Column:
 def _two_decimals(x: Column) -> Column:
     """A double written with exactly two decimals, halves to even.
 
-    The double is converted to an exact decimal first, so the rounding sees
-    its true binary value (1/32 * 100 = 3.125 exactly gives ``3.12``).
+    ``format_number`` rounds from the double's exact binary value (1/32 * 100
+    is exactly 3.125 and gives ``3.12``; 0.02675 * 100 lies just below 2.675
+    and gives ``2.67``).  A cast to decimal first would round its shortest
+    decimal form instead.
     """
-    exact = x.cast("decimal(38,18)")
-    return F.format_number(F.bround(exact, 2), 2)
+    return F.format_number(x, 2)
 
 
 def build_label(slot: Column | str, item: Column | str, win_rate: Column | str) -> Column:

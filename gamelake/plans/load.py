@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ from gamelake.sources.landed import Landed
 from gamelake.sources.roster import tracked_accounts
 from gamelake.sources.store import TableStore
 
+#: The load rules in plain SQL (DuckDB dialect): a WITH list ending in the
+#: five tables and ``outcome``.  Tests use it as the expected result.
+LOADED_TABLES_SQL = Path(__file__).with_name("loaded_tables.sql").read_text()
+
+OUTCOMES_SQL = LOADED_TABLES_SQL + "SELECT match_id, status, reason FROM outcome"
+MATCHES_SQL = LOADED_TABLES_SQL + "SELECT * FROM matches"
+PLAYER_INFO_SQL = LOADED_TABLES_SQL + "SELECT * FROM player_info"
+CHAMPS_SQL = LOADED_TABLES_SQL + "SELECT * FROM champs"
+ITEMS_SQL = LOADED_TABLES_SQL + "SELECT * FROM items"
+CHAMP_STATS_SQL = LOADED_TABLES_SQL + "SELECT * FROM champ_stats"
+HIGH_WATER_MARK_SQL = LOADED_TABLES_SQL + "SELECT max(datetime) AS mark, count(*) AS matches FROM matches"
+
 
 @dataclass
 class MatchLoad:

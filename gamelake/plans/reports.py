@@ -15,9 +15,100 @@ from gamelake.functions import build_label, cs_per_min, time_label
 from gamelake.operators.item_slots import best_items, item_slot_rates, rank_items, top_items
 from gamelake.operators.ordering import group_positions
 from gamelake.operators.rates import win_rate_pct
-from gamelake.plans.load import MatchLoad, default_store
+from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, default_store
 from gamelake.sources.store import TableStore
 
+_SLOT_ROWS_SQL = """,
+player_item_rows AS (
+    SELECT pi.*, i.item1, i.item2, i.item3, i.item4, i.item5, i.item6, i.primary_rune
+    FROM player_info pi JOIN items i ON i.match_id = pi.match_id AND i.champ_name = pi.player_champ
+),
+slot_rows AS (
+    SELECT player_champ, opposing_champ, win, 1 AS slot, item1 AS item FROM player_item_rows
+    UNION ALL SELECT player_champ, opposing_champ, win, 2, item2 FROM player_item_rows
+    UNION ALL SELECT player_champ, opposing_champ, win, 3, item3 FROM player_item_rows
+    UNION ALL SELECT player_champ, opposing_champ, win, 4, item4 FROM player_item_rows
+    UNION ALL SELECT player_champ, opposing_champ, win, 5, item5 FROM player_item_rows
+    UNION ALL SELECT player_champ, opposing_champ, win, 6, item6 FROM player_item_rows
+),
+kept_slot_rows AS (SELECT * FROM slot_rows WHERE item IS NOT NULL AND win IS NOT NULL)
+"""
+
+#: Ranked win rate per champion, in SQL.
+CHAMP_WINRATES_SQL = LOADED_TABLES_SQL + """
+SELECT pi.player_champ,
+    CAST(count(*) FILTER (WHERE pi.win) * 100 AS DOUBLE) / NULLIF(count(pi.win), 0) AS win_rate_pct,
+    count(pi.win) AS games_played
+FROM player_info pi JOIN matches m USING (match_id)
+WHERE m.game_mode = 'Ranked'
+GROUP BY pi.player_champ
+"""
+
+#: Per-match performance in games over ten minutes, in SQL.
+PLAYER_MATCH_STATS_SQL = LOADED_TABLES_SQL + """
+SELECT pi.match_id, m.datetime, pi.username, pi.player_champ, pi.opposing_champ, pi.lane_played, pi.win,
+    m.game_mode, m.game_duration, cs.gold_earned, cs.kills, cs.deaths, cs.assists,
+    cs.cs / (m.game_duration / 60.0) AS cs_per_min, cs.vision_score
+FROM player_info pi JOIN matches m USING (match_id)
+JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+WHERE m.game_duration > 600
+  AND EXISTS (SELECT 1 FROM items i WHERE i.match_id = pi.match_id AND i.champ_name = pi.player_champ)
+"""
+
+#: Full per-slot item table with ranks, in SQL.
+ITEM_SLOT_WIN_RATES_SQL = LOADED_TABLES_SQL + _SLOT_ROWS_SQL + """,
+rates AS (
+    SELECT player_champ, slot, item, count(*) AS games, count(*) FILTER (WHERE win) AS wins,
+        CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+    FROM kept_slot_rows GROUP BY player_champ, slot, item
+)
+SELECT player_champ, slot, item, games, wins, win_rate,
+    CAST(row_number() OVER (PARTITION BY player_champ, slot ORDER BY win_rate DESC, item) AS INTEGER) AS rank
+FROM rates
+"""
+
+#: Best item per champion and slot, in SQL.
+BEST_BUILD_SQL = LOADED_TABLES_SQL + _SLOT_ROWS_SQL + """,
+rates AS (
+    SELECT player_champ, slot, item, count(*) AS games,
+        CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+    FROM kept_slot_rows GROUP BY player_champ, slot, item
+),
+ranked_items AS (
+    SELECT *, row_number() OVER (PARTITION BY player_champ, slot ORDER BY win_rate DESC, item) AS rn FROM rates
+)
+SELECT player_champ, slot, item, win_rate, games FROM ranked_items WHERE rn = 1
+"""
+
+#: Top three items per champion, opponent and slot, in SQL.
+MATCHUP_ITEMS_SQL = LOADED_TABLES_SQL + _SLOT_ROWS_SQL + """,
+rates AS (
+    SELECT player_champ, opposing_champ, slot, item, count(*) AS games,
+        CAST(count(*) FILTER (WHERE win) AS DOUBLE) / count(*) AS win_rate
+    FROM kept_slot_rows GROUP BY player_champ, opposing_champ, slot, item
+),
+ranked_items AS (
+    SELECT *, row_number() OVER (PARTITION BY player_champ, opposing_champ, slot ORDER BY win_rate DESC, item) AS rn
+    FROM rates
+)
+SELECT player_champ, opposing_champ, slot, CAST(rn AS INTEGER) AS rank, item, win_rate, games
+FROM ranked_items WHERE rn <= 3
+"""
+
+#: CS per minute in time order per champion, in SQL.
+CS_TREND_SQL = LOADED_TABLES_SQL + """,
+trend_rows AS (
+    SELECT DISTINCT pi.match_id, m.datetime, pi.username, pi.player_champ, pi.opposing_champ, pi.lane_played,
+        pi.win, cs.kills, cs.deaths,
+        CASE WHEN m.game_duration = 0 THEN NULL ELSE cs.cs / (m.game_duration / 60.0) END AS cs_per_min,
+        cs.vision_score
+    FROM player_info pi JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+    JOIN matches m ON m.match_id = pi.match_id
+)
+SELECT *, row_number() OVER (PARTITION BY player_champ ORDER BY datetime, match_id, username) AS pos
+FROM trend_rows
+"""
+
 
 # ---------------------------------------------------------------- joins
 
