@@ -23,7 +23,7 @@ so the parsed documents cross the network once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelake.operators.documents import missing_required, with_documents
@@ -38,30 +38,40 @@ def is_candidate(http_status: Column | str = "http_status", body: Column | str =
     return (s == 200) & b.isNotNull()
 
 
-def body_tie_ranks(landed: DataFrame) -> DataFrame:
+_TIE_SCHEMA = "match_id string, fetched_at timestamp, body_hash bigint, tie_rank int"
+
+
+def body_tie_ranks(landed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Rank of each distinct candidate body among bodies fetched at the same instant.
 
     Only ``(match_id, fetched_at)`` groups holding two or more different
-    bodies are returned (rare); the bodies are read again just for them and
-    ordered by binary text order.  Columns: ``match_id, fetched_at,
-    body_hash, tie_rank`` (0-based).
+    bodies are returned (rare; found with one min/max aggregate of body
+    hashes).  Only their bodies are read again, and ordered by binary text
+    order.  With ``parsed`` (materialized documents carrying ``body_hash``)
+    the check reads no body at all, and when no such group exists the bodies
+    are not read a second time.  Columns: ``match_id, fetched_at, body_hash,
+    tie_rank`` (0-based).
     """
-    cands = landed.where(is_candidate()).select("match_id", "fetched_at", F.xxhash64("body").alias("body_hash"))
+    if parsed is not None:
+        cands = parsed.where(is_candidate("http_status", F.col("body_chars"))).select("match_id", "fetched_at", "body_hash")
+    else:
+        cands = landed.where(is_candidate()).select("match_id", "fetched_at", F.xxhash64("body").alias("body_hash"))
     tied = (
         cands.groupBy("match_id", "fetched_at")
-        .agg(F.count_distinct("body_hash").alias("bodies"))
-        .where(F.col("bodies") > 1)
+        .agg(F.min("body_hash").alias("lo"), F.max("body_hash").alias("hi"))
+        .where(F.col("lo") != F.col("hi"))
         .select("match_id", "fetched_at")
     )
+    if parsed is not None and tied.limit(1).count() == 0:
+        return landed.sparkSession.createDataFrame([], _TIE_SCHEMA)
     bodies = (
         landed.where(is_candidate())
         .join(tied, ["match_id", "fetched_at"], "left_semi")
-        .select("match_id", "fetched_at", F.xxhash64("body").alias("body_hash"), "body")
-        .dropDuplicates(["match_id", "fetched_at", "body_hash"])
+        .groupBy("match_id", "fetched_at")
+        .agg(F.array_sort(F.collect_set(F.struct(F.col("body"), F.xxhash64("body").alias("body_hash")))).alias("b"))
     )
-    order = Window.partitionBy("match_id", "fetched_at").orderBy("body")
-    return bodies.select(
-        "match_id", "fetched_at", "body_hash", (F.dense_rank().over(order) - 1).alias("tie_rank")
+    return bodies.select("match_id", "fetched_at", F.posexplode("b").alias("tie_rank", "x")).select(
+        "match_id", "fetched_at", F.col("x.body_hash").alias("body_hash"), F.col("tie_rank").cast("int")
     )
 
 
@@ -93,7 +103,7 @@ def choose_payloads(landed: DataFrame, tracked: DataFrame, parsed: DataFrame | N
         F.col("p.puuid").alias("puuid"),
         (F.col("p.win").isNotNull() & F.col("p.lane").isNotNull()).alias("complete"),
     ).join(tracked, "puuid")
-    ties = body_tie_ranks(landed)
+    ties = body_tie_ranks(landed, parsed)
     aux = tracked_parts.select(
         "match_id",
         F.struct("fetched_at", "body_hash", "pos", "puuid", "username", "complete").alias("t"),

@@ -24,9 +24,12 @@ def with_documents(landed: DataFrame) -> DataFrame:
     The body itself is dropped; ``body_hash`` (xxhash64) identifies equal
     bodies without carrying them.
     """
+    # The parse sits in a one-element explode (a Generate node), so the
+    # optimizer cannot inline ``from_json`` into each later use of ``_doc``:
+    # every body is parsed exactly once.
     parsed = landed.select(
         "*",
-        F.from_json(F.col("body"), DOCUMENT_SCHEMA, _JSON_OPTIONS).alias("_doc"),
+        F.explode(F.array(F.from_json(F.col("body"), DOCUMENT_SCHEMA, _JSON_OPTIONS))).alias("_doc"),
     )
     flagged = F.col("_doc").getField(CORRUPT_FIELD).isNotNull()
     is_json = (

@@ -1,9 +1,11 @@
 """Size-checked dimension lookups.
 
-A dimension is broadcast only after counting it: at or below
-``max_rows`` every lookup becomes a broadcast hash join inside the probe
-side's stage; above it the join is left to the planner (sort-merge), so a
-dimension that grows with the data never has to fit on every executor.
+A dimension is broadcast only when the optimizer's size estimate for it is
+at most ``max_bytes``: then every lookup becomes a broadcast hash join inside
+the probe side's stage.  Above it the join is left to the planner
+(sort-merge, or a broadcast AQE picks from runtime sizes), so a dimension
+that grows with the data never has to fit on every executor.  The estimate
+comes from the plan statistics, so the check runs no job.
 """
 
 from __future__ import annotations
@@ -11,13 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows a dimension may have and still be broadcast (a few MB of names).
-MAX_BROADCAST_ROWS = 200_000
+#: Estimated size up to which a dimension is broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast when it has at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``dim`` for broadcast when its estimated size is at most ``max_bytes``."""
+    if estimated_bytes(dim) <= max_bytes:
         return F.broadcast(dim)
     return dim
 

@@ -71,13 +71,26 @@ class MatchLoad:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Landed rows with their parsed documents (bodies parsed once)."""
-        parsed = with_documents(self.payloads)
+        """Landed rows with their parsed documents (bodies parsed once).
+
+        JSON parsing is the costliest step per row.  When the landed files
+        give fewer scan splits than the cluster has cores (a few large row
+        groups), the rows are first spread round-robin so every core parses;
+        a large landing area already has enough splits and is parsed in place.
+        """
+        payloads = self.payloads
+        cores = payloads.sparkSession.sparkContext.defaultParallelism
+        if payloads.rdd.getNumPartitions() < cores:
+            payloads = payloads.repartition(cores)
+        parsed = with_documents(payloads)
         return cut_lineage(parsed) if self.materialize else parsed
 
     @cached_property
     def choice(self) -> DataFrame:
-        return choose_payloads(self.payloads, self.tracked, self.parsed)
+        """Per-match outcome and chosen document; materialized once, since the
+        outcomes and all five tables read it."""
+        choice = choose_payloads(self.payloads, self.tracked, self.parsed)
+        return cut_lineage(choice) if self.materialize else choice
 
     @cached_property
     def outcomes(self) -> DataFrame:

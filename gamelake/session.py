@@ -52,15 +52,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder when one is set.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder.
 
-    Used after the JSON parse so that the several branches reading the parsed
-    documents do not parse every body again.  Without a configured folder the
-    frame is returned unchanged (still correct, only parsed per branch).
+    Used after the JSON parse and after the per-match choice, so that the
+    branches reading them (outcomes, five tables) do not recompute them.  The
+    table lives on the cluster's shared storage, so it survives the loss of
+    any executor.  Without a configured folder the frame is returned
+    unchanged (still correct, only recomputed per branch).
     """
-    if checkpoint_root(df.sparkSession) is None:
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(root, f"gamelake-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_root(spark: SparkSession, name: str) -> str:
