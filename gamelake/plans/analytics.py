@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gamelake.functions import cs_per_min, rate, total_cs
 from gamelake.operators.ordering import group_positions, running_agg
 from gamelake.operators.rates import win_counts, win_rate_pct, win_rates
+from gamelake.plans.load import LOADED_TABLES_SQL
 from gamelake.plans.reports import player_items, player_match_stats, player_matches
 
 # ----------------------------------------------------------- win rates
@@ -419,3 +420,152 @@ def play_sessions_frame(games: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def play_sessions(t: dict[str, DataFrame], gap_minutes: int = 30) -> DataFrame:
     games = _player_games(t).select("username", "match_id", "datetime", "game_duration", "win")
     return play_sessions_frame(games, gap_minutes)
+
+
+# ------------------------------------------------------ reference SQL
+# Each statement appends to the load's WITH list (see loaded_tables.sql).
+
+_PM = """,
+pm AS (SELECT pi.*, m.patch_id, m.datetime, m.game_duration, m.game_mode FROM player_info pi JOIN matches m USING (match_id))
+"""
+
+PLAYER_CHAMP_WINRATES_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT username, player_champ, game_mode, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) AS DOUBLE) / NULLIF(count(win), 0) AS win_rate
+FROM pm GROUP BY ALL
+"""
+
+WINRATE_BY_PATCH_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT patch_id, player_champ, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) * 100 AS DOUBLE) / NULLIF(count(win), 0) AS win_rate_pct
+FROM pm WHERE game_mode = 'Ranked' GROUP BY ALL
+"""
+
+MATCHUP_WINRATES_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT player_champ, opposing_champ, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) AS DOUBLE) / NULLIF(count(win), 0) AS win_rate
+FROM pm GROUP BY ALL
+"""
+
+LANE_WINRATES_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT pm.username, pm.lane_played, count(pm.win) AS games, count(*) FILTER (WHERE pm.win) AS wins,
+    CAST(count(*) FILTER (WHERE pm.win) AS DOUBLE) / NULLIF(count(pm.win), 0) AS win_rate,
+    avg(CASE WHEN pm.game_duration > 0 THEN cs.cs / (pm.game_duration / 60.0) END) AS avg_cs_per_min
+FROM pm LEFT JOIN champ_stats cs ON cs.match_id = pm.match_id AND cs.champ_name = pm.player_champ
+WHERE pm.game_mode = 'Ranked' GROUP BY ALL
+"""
+
+RUNE_WIN_RATES_SQL = LOADED_TABLES_SQL + """
+SELECT pi.player_champ, i.primary_rune, count(pi.win) AS games, count(*) FILTER (WHERE pi.win) AS wins,
+    CAST(count(*) FILTER (WHERE pi.win) AS DOUBLE) / NULLIF(count(pi.win), 0) AS win_rate
+FROM player_info pi JOIN items i ON i.match_id = pi.match_id AND i.champ_name = pi.player_champ
+WHERE i.primary_rune IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_PLAYER_ACTIVITY_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT username, CAST(datetime AS DATE) AS day, count(*) AS games, count(*) FILTER (WHERE win) AS wins,
+    sum(game_duration / 60.0) AS minutes_played, count(DISTINCT player_champ) AS distinct_champions
+FROM pm GROUP BY ALL
+"""
+
+GAME_DURATION_HISTOGRAM_SQL = LOADED_TABLES_SQL + """,
+hist AS (SELECT game_mode, CAST(floor(game_duration / 300) * 5 AS BIGINT) AS bucket_start_min, count(*) AS matches
+         FROM matches GROUP BY ALL)
+SELECT game_mode, bucket_start_min, matches,
+    CAST(matches AS DOUBLE) / sum(matches) OVER (PARTITION BY game_mode) AS share
+FROM hist
+"""
+
+PLAYER_CHAMPION_POOL_SQL = LOADED_TABLES_SQL + """,
+pool AS (SELECT username, player_champ, count(*) AS games FROM player_info GROUP BY ALL)
+SELECT username, player_champ, games, CAST(games AS DOUBLE) / sum(games) OVER (PARTITION BY username) AS share,
+    CAST(row_number() OVER (PARTITION BY username ORDER BY games DESC, player_champ) AS INTEGER) AS rank
+FROM pool
+"""
+
+PATCH_SUMMARY_SQL = LOADED_TABLES_SQL + """
+SELECT m.patch_id, count(*) AS matches, min(m.datetime) AS first_match, max(m.datetime) AS last_match,
+    (SELECT count(DISTINCT pi.username) FROM player_info pi JOIN matches m2 USING (match_id) WHERE m2.patch_id = m.patch_id) AS tracked_players,
+    CAST(count(*) FILTER (WHERE m.game_mode = 'Ranked') AS DOUBLE) / count(*) AS ranked_share
+FROM matches m GROUP BY m.patch_id
+"""
+
+KDA_BY_CHAMPION_SQL = LOADED_TABLES_SQL + """,
+pms AS (
+    SELECT pi.username, pi.player_champ, cs.kills, cs.deaths, cs.assists
+    FROM player_info pi JOIN matches m USING (match_id)
+    JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+    WHERE m.game_duration > 600
+      AND EXISTS (SELECT 1 FROM items i WHERE i.match_id = pi.match_id AND i.champ_name = pi.player_champ)
+)
+SELECT username, player_champ, count(*) AS games, avg(kills) AS avg_kills, avg(deaths) AS avg_deaths,
+    avg(assists) AS avg_assists,
+    CAST(sum(kills) + sum(assists) AS DOUBLE) / CASE WHEN sum(deaths) = 0 THEN 1 ELSE sum(deaths) END AS kda
+FROM pms GROUP BY ALL
+"""
+
+CHAMPION_MASTERY_CURVE_SQL = LOADED_TABLES_SQL + _PM + """,
+nth AS (SELECT *, least(row_number() OVER (PARTITION BY username, player_champ ORDER BY datetime, match_id), 50) AS n FROM pm)
+SELECT player_champ, CAST(n AS BIGINT) AS nth, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) AS DOUBLE) / NULLIF(count(win), 0) AS win_rate
+FROM nth GROUP BY ALL
+"""
+
+ROLLING_FORM_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT match_id, username, datetime,
+    row_number() OVER w AS game_no,
+    count(*) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS games_in_window,
+    CAST(count(*) FILTER (WHERE win) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS DOUBLE)
+        / NULLIF(count(win) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW), 0) AS rolling_win_rate
+FROM pm WINDOW w AS (PARTITION BY username ORDER BY datetime, match_id)
+"""
+
+WIN_STREAKS_SQL = LOADED_TABLES_SQL + _PM + """,
+seq AS (
+    SELECT username, win, datetime, match_id,
+        row_number() OVER (PARTITION BY username ORDER BY datetime, match_id)
+        - row_number() OVER (PARTITION BY username, win ORDER BY datetime, match_id) AS island,
+        row_number() OVER (PARTITION BY username ORDER BY datetime, match_id) AS g
+    FROM pm WHERE win IS NOT NULL
+),
+streaks AS (SELECT username, win, island, count(*) AS len, max(g) AS last_g FROM seq GROUP BY ALL)
+SELECT username, sum(len) AS games,
+    coalesce(max(len) FILTER (WHERE win), 0) AS longest_win_streak,
+    coalesce(max(len) FILTER (WHERE NOT win), 0) AS longest_loss_streak,
+    arg_max(CASE WHEN win THEN len ELSE -len END, last_g) AS current_streak
+FROM streaks GROUP BY username
+"""
+
+CS_PER_MIN_BY_LANE_PATCH_SQL = LOADED_TABLES_SQL + """
+SELECT m.patch_id, pa.p.lane AS lane, count(*) AS participants,
+    avg((coalesce(pa.p.totalMinionsKilled, 0) + coalesce(pa.p.neutralMinionsKilled, 0)) / (m.game_duration / 60.0)) AS avg_cs_per_min
+FROM parts pa JOIN matches m USING (match_id)
+WHERE m.game_duration > 600 AND pa.p.lane IN ('TOP', 'JUNGLE', 'MIDDLE', 'BOTTOM')
+GROUP BY ALL
+"""
+
+CHAMPION_PICK_RATES_SQL = LOADED_TABLES_SQL + """,
+per AS (
+    SELECT m.patch_id, m.game_mode, pa.p.championName AS champion_name, count(*) AS picks,
+        count(DISTINCT pa.match_id) AS matches_with, count(pa.p.win) AS games,
+        count(*) FILTER (WHERE pa.p.win) AS wins
+    FROM parts pa JOIN matches m USING (match_id) WHERE pa.p.championName IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT patch_id, game_mode, count(*) AS n FROM matches GROUP BY ALL)
+SELECT per.patch_id, per.game_mode, champion_name, picks, matches_with,
+    CAST(matches_with AS DOUBLE) / totals.n AS pick_rate, games, wins,
+    CAST(wins AS DOUBLE) / NULLIF(games, 0) AS win_rate
+FROM per JOIN totals ON totals.patch_id IS NOT DISTINCT FROM per.patch_id AND totals.game_mode IS NOT DISTINCT FROM per.game_mode
+"""
+
+ENEMY_CHAMPION_WINRATES_SQL = LOADED_TABLES_SQL + """,
+me AS (
+    SELECT pi.match_id, pi.username, pi.player_champ, pi.win, ft.pos AS my_pos, ft.p.teamId AS my_team
+    FROM player_info pi JOIN first_tracked ft ON ft.match_id = pi.match_id AND ft.username = pi.username AND ft.user_rank = 1
+)
+SELECT me.player_champ, o.p.championName AS enemy_champ, count(me.win) AS games,
+    count(*) FILTER (WHERE me.win) AS wins,
+    CAST(count(*) FILTER (WHERE me.win) AS DOUBLE) / NULLIF(count(me.win), 0) AS win_rate
+FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.teamId <> me.my_team
+GROUP BY ALL
+"""
