@@ -569,3 +569,85 @@ SELECT me.player_champ, o.p.championName AS enemy_champ, count(me.win) AS games,
 FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.teamId <> me.my_team
 GROUP BY ALL
 """
+
+_ME = """,
+me AS (
+    SELECT pi.match_id, pi.username, pi.player_champ, pi.opposing_champ, pi.win, ft.pos AS my_pos, ft.p AS mp
+    FROM player_info pi JOIN first_tracked ft ON ft.match_id = pi.match_id AND ft.username = pi.username AND ft.user_rank = 1
+)
+"""
+
+TEAMMATE_CHAMPION_WINRATES_SQL = LOADED_TABLES_SQL + _ME + """
+SELECT me.player_champ, o.p.championName AS teammate_champ, count(me.win) AS games,
+    count(*) FILTER (WHERE me.win) AS wins,
+    CAST(count(*) FILTER (WHERE me.win) AS DOUBLE) / NULLIF(count(me.win), 0) AS win_rate
+FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.teamId = me.mp.teamId AND o.pos <> me.my_pos
+GROUP BY ALL
+"""
+
+NEMESIS_PLAYERS_SQL = LOADED_TABLES_SQL + _ME + """,
+met AS (
+    SELECT DISTINCT me.username, o.p.puuid AS opponent_puuid, me.match_id, me.win
+    FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.teamId <> me.mp.teamId
+)
+SELECT username, opponent_puuid, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) AS DOUBLE) / NULLIF(count(win), 0) AS win_rate
+FROM met GROUP BY ALL HAVING count(*) >= 3
+"""
+
+DUO_PARTNER_WINRATES_SQL = LOADED_TABLES_SQL + _ME + """,
+met AS (
+    SELECT DISTINCT me.username, o.p.puuid AS partner_puuid, me.match_id, me.win
+    FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.teamId = me.mp.teamId AND o.pos <> me.my_pos
+)
+SELECT username, partner_puuid, count(win) AS games, count(*) FILTER (WHERE win) AS wins,
+    CAST(count(*) FILTER (WHERE win) AS DOUBLE) / NULLIF(count(win), 0) AS win_rate
+FROM met GROUP BY ALL HAVING count(*) >= 3
+"""
+
+GOLD_DIFF_VS_LANE_OPPONENT_SQL = LOADED_TABLES_SQL + _ME + """,
+opp AS (
+    SELECT me.*, o.p AS op, row_number() OVER (PARTITION BY me.match_id, me.username ORDER BY o.pos) AS k
+    FROM me JOIN parts o ON o.match_id = me.match_id AND o.p.lane = me.mp.lane
+        AND o.p.teamId <> me.mp.teamId AND o.p.puuid <> me.mp.puuid
+    WHERE me.opposing_champ <> 'Unknown'
+)
+SELECT match_id, username, player_champ, opposing_champ, win,
+    coalesce(mp.goldEarned, 0) - coalesce(op.goldEarned, 0) AS gold_diff,
+    (coalesce(mp.totalMinionsKilled, 0) + coalesce(mp.neutralMinionsKilled, 0))
+        - (coalesce(op.totalMinionsKilled, 0) + coalesce(op.neutralMinionsKilled, 0)) AS cs_diff,
+    coalesce(mp.totalDamageDealtToChampions, 0) - coalesce(op.totalDamageDealtToChampions, 0) AS damage_diff
+FROM opp WHERE k = 1
+"""
+
+ITEM_POPULARITY_BY_PATCH_SQL = LOADED_TABLES_SQL + """,
+uses AS (
+    SELECT m.patch_id, pa.match_id, pa.pos, x.item_id
+    FROM parts pa JOIN matches m USING (match_id),
+        LATERAL (SELECT unnest([pa.p.item0, pa.p.item1, pa.p.item2, pa.p.item3, pa.p.item4, pa.p.item5]) AS item_id) x
+    WHERE x.item_id IS NOT NULL AND x.item_id <> 0
+),
+per AS (SELECT patch_id, item_id, count(*) AS uses, count(DISTINCT (match_id, pos)) AS builds FROM uses GROUP BY ALL),
+totals AS (SELECT m.patch_id, count(*) AS n FROM parts pa JOIN matches m USING (match_id) GROUP BY ALL)
+SELECT per.patch_id, item_id, uses, builds, CAST(builds AS DOUBLE) / totals.n AS build_share
+FROM per JOIN totals ON totals.patch_id IS NOT DISTINCT FROM per.patch_id
+"""
+
+CS_TREND_SLOPES_SQL = LOADED_TABLES_SQL + """,
+pms AS (
+    SELECT pi.username, m.datetime, cs.cs / (m.game_duration / 60.0) AS y
+    FROM player_info pi JOIN matches m USING (match_id)
+    JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+    WHERE m.game_duration > 600
+      AND EXISTS (SELECT 1 FROM items i WHERE i.match_id = pi.match_id AND i.champ_name = pi.player_champ)
+),
+xy AS (
+    SELECT username, y,
+        (epoch_us(datetime) - epoch_us(min(datetime) OVER (PARTITION BY username))) / 86400000000.0 AS x,
+        count(*) OVER (PARTITION BY username) AS n
+    FROM pms
+)
+SELECT username, count(*) AS games, avg(y) AS mean_cs_per_min,
+    CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) * 30 END AS slope_per_30_days
+FROM xy WHERE n >= 5 GROUP BY username
+"""

@@ -258,7 +258,13 @@ def wide_match_export(tables: dict[str, DataFrame], compat: bool = False) -> Dat
     if compat:
         stats = stats.drop("champ_name")
     wide = tables["matches"].join(tables["champs"], "match_id").join(items, "match_id").join(stats, keys)
-    return wide
+    cols = (
+        tables["matches"].columns
+        + [c for c in tables["champs"].columns if c != "match_id"]
+        + [c for c in items.columns if c != "match_id"]
+        + [c for c in tables["champ_stats"].columns if c not in ("match_id", "champ_name")]
+    )
+    return wide.select(*cols)
 
 
 # ---------------------------------------------------------------- jobs

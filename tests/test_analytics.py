@@ -51,3 +51,35 @@ def test_enemy_champion_winrates(ctx):
     load, t, con = ctx
     got = A.enemy_champion_winrates(t, load.tracked_players(), load.participant_rows())
     assert_same(got, con, A.ENEMY_CHAMPION_WINRATES_SQL)
+
+
+TRACKED = {
+    "teammate_champion_winrates": A.TEAMMATE_CHAMPION_WINRATES_SQL,
+    "nemesis_players": A.NEMESIS_PLAYERS_SQL,
+    "duo_partner_winrates": A.DUO_PARTNER_WINRATES_SQL,
+    "gold_diff_vs_lane_opponent": A.GOLD_DIFF_VS_LANE_OPPONENT_SQL,
+}
+
+
+@pytest.mark.parametrize("name", list(TRACKED))
+def test_tracked_participant_analytics(ctx, name):
+    load, t, con = ctx
+    got = getattr(A, name)(t, load.tracked_players(), load.participant_rows())
+    assert_same(got, con, TRACKED[name])
+
+
+def test_item_popularity_by_patch(ctx):
+    load, t, con = ctx
+    assert_same(A.item_popularity_by_patch(t, load.participant_rows()), con, A.ITEM_POPULARITY_BY_PATCH_SQL)
+
+
+def test_cs_trend_slopes(ctx):
+    _, t, con = ctx
+    got = {r[0]: r for r in A.cs_trend_slopes(t).collect()}
+    want = {r[0]: r for r in con.execute(A.CS_TREND_SLOPES_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert g[1] == w[1]
+        assert g[2] == pytest.approx(w[2], rel=1e-9)
+        assert (g[3] is None and w[3] is None) or g[3] == pytest.approx(w[3], rel=1e-6, abs=1e-9)
