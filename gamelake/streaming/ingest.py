@@ -4,9 +4,11 @@ A landed-payload stream is processed with ``foreachBatch``:
 
 1. the micro-batch is appended to a *landed log* inside the store (one
    folder per batch id, written once: a replayed batch after a restart finds
-   its folder complete and skips it, so nothing is stored twice);
+   its folder complete and skips it, so nothing is stored twice).  The log
+   is partitioned by a hash bucket of ``match_id``;
 2. the matches named in the batch are re-decided over every landed row of
-   those matches (earliest valid body, whatever order the bodies came in);
+   those matches (earliest valid body, whatever order the bodies came in),
+   reading only the log buckets those matches fall in;
 3. newly loaded matches are appended to the five tables; a match whose
    chosen body changed because an earlier-fetched valid body arrived late
    has its rows replaced (the tables are rewritten through a staging copy;
@@ -34,6 +36,14 @@ from gamelake.sources.store import TableStore, _exists
 LANDED_LOG = "_landed_log"
 OUTCOME_TABLE = "load_outcomes"
 
+#: Hash buckets of ``match_id`` the landed log is partitioned by, so a batch
+#: re-reads only the buckets its own matches fall in.
+LOG_BUCKETS = 512
+
+
+def match_bucket(col: str = "match_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LOG_BUCKETS)).cast("int")
+
 
 def read_landed_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A streaming read of one landed input.
@@ -55,6 +65,13 @@ def read_landed_stream(spark: SparkSession, source_dir: str, name: str, max_file
     return reader.option("pathGlobFilter", os.path.basename(path)).load(source_dir)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this batch created."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 class StreamingLoad:
     """State and per-batch logic of a streaming match load into ``store``."""
 
@@ -74,21 +91,27 @@ class StreamingLoad:
         path = self._log_path(batch_id)
         if _exists(self.spark, os.path.join(path, "_SUCCESS")):
             return False
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
         return True
 
-    def landed(self) -> DataFrame:
+    def landed(self, buckets: list[int] | None = None) -> DataFrame:
+        """Every landed row so far, or only those in the given buckets
+        (the filter prunes the log's partitions, so other buckets are not read)."""
         log = self.store.path(LANDED_LOG)
         if not _exists(self.spark, log):
             return None
-        return self.spark.read.option("basePath", log).parquet(log).drop("batch")
+        df = self.spark.read.option("basePath", log).parquet(log)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.drop("batch", "bucket")
 
     # -- per batch ----------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.append_log(batch.select("match_id", "requested_for", "fetched_at", "http_status", "body"), batch_id)
         touched = batch.select("match_id").distinct()
-        landed = self.landed().join(touched, "match_id", "left_semi")
+        buckets = [r[0] for r in batch.select(match_bucket().alias("b")).distinct().collect()]
+        landed = self.landed(buckets).join(touched, "match_id", "left_semi")
         load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed, materialize=False)
         staging = os.path.join(self.store.root, f"_staging_{batch_id}_{uuid.uuid4().hex[:8]}")
         # Freeze this batch's decisions (outcomes and table rows) first.
@@ -99,6 +122,7 @@ class StreamingLoad:
             df.write.parquet(os.path.join(staging, name))
         decided = self.spark.read.parquet(os.path.join(staging, "decided"))
         self._apply(decided, staging)
+        _remove(self.spark, staging)
 
     def _apply(self, decided: DataFrame, staging: str) -> None:
         store = self.store

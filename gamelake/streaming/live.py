@@ -129,7 +129,10 @@ def stream_fetch_queue(
 
         stream = read_landed_stream(spark, source_dir, name, max_files)
         if name == "match_payloads":
-            stream = stream.select("match_id", "http_status", "body")
+            # Only whether a fetch is usable matters here; bodies stay out of the log.
+            stream = stream.select(
+                "match_id", "http_status", F.when(F.col("body").isNotNull(), F.lit("")).alias("body")
+            )
         q = stream.writeStream.foreachBatch(write).option(
             "checkpointLocation", os.path.join(root, name)
         ).trigger(availableNow=True).start()
