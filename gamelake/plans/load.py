@@ -181,8 +181,10 @@ def incremental_load(load: MatchLoad, store: TableStore) -> DataFrame:
 
 
 def default_store(spark: SparkSession, purpose: str) -> TableStore:
-    """A new, empty store for one run of a job."""
-    return TableStore(spark, scratch_path(spark, purpose))
+    """A new, empty store for one run of a job, its match tables bucketed by
+    ``match_id`` into as many buckets as the session's shuffle partitions."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return TableStore(spark, scratch_path(spark, purpose), buckets=buckets)
 
 
 def _stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ A single writer per store is assumed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class TableStore:
-    """A folder of Parquet tables, one sub-folder per table."""
+    """A folder of Parquet tables, one sub-folder per table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``buckets`` the five match tables are catalog tables over those
+    folders, bucketed and sorted by ``match_id``: joins between them on
+    ``match_id`` (every report joins two or three) then read matching
+    buckets side by side instead of shuffling both tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
+        self.database = "gamelake_" + hashlib.sha1(os.path.abspath(root or ".").encode()).hexdigest()[:12]
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -40,14 +49,35 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
 
+    def _bucketed(self, name: str) -> bool:
+        return self.buckets is not None and name in TABLES
+
+    def _qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+    def _register(self, name: str) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLES[name].fields)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({columns}) USING parquet "
+            f"CLUSTERED BY (match_id) SORTED BY (match_id) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{self.path(name)}'"
+        )
+
     def create_tables(self) -> None:
         """Create the five tables empty, with their declared schemas, if absent."""
         for name, schema in TABLES.items():
-            if not self.exists(name):
+            if self._bucketed(name):
+                self._register(name)
+            elif not self.exists(name):
                 self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; lower-case its column names."""
+        if self._bucketed(name):
+            self._register(name)
+            df = self.spark.table(self._qualified(name))
+            return df.toDF(*[c.lower() for c in df.columns])
         schema = schema if schema is not None else TABLES.get(name)
         reader = self.spark.read
         if schema is not None:
@@ -69,15 +99,25 @@ class TableStore:
         schema = TABLES.get(name)
         if schema is not None:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if self.exists(name):
+        if self._bucketed(name):
+            self._register(name)
+            stored = self.read(name).select(*keys)
+            rows.join(stored, keys, "left_anti").write.insertInto(self._qualified(name))
+        elif self.exists(name):
             stored = self.read(name).select(*keys)
             rows.join(stored, keys, "left_anti").write.mode("append").parquet(self.path(name))
         else:
             rows.write.mode("overwrite").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a model table (its rows only depend on the five tables)."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's rows.  ``df`` must not read the table itself."""
+        if self._bucketed(name):
+            self._register(name)
+            df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields]).write.insertInto(
+                self._qualified(name), overwrite=True
+            )
+        else:
+            df.write.mode("overwrite").parquet(self.path(name))
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""

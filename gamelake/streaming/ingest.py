@@ -145,7 +145,7 @@ class StreamingLoad:
                 merged = kept.unionByName(new_rows.join(changed, "match_id", "left_semi"))
                 tmp = os.path.join(staging, f"rewrite_{name}")
                 merged.write.parquet(tmp)
-                self.spark.read.schema(TABLES[name]).parquet(tmp).write.mode("overwrite").parquet(store.path(name))
+                store.overwrite(name, self.spark.read.schema(TABLES[name]).parquet(tmp))
             store.append_new(name, new_rows, TABLE_KEYS[name])
         outcomes = previous.join(decided.select("match_id"), "match_id", "left_anti").unionByName(decided)
         tmp = os.path.join(staging, "outcomes")
