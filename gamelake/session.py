@@ -38,18 +38,19 @@ def get_session(master: str | None = None, app_name: str = "gamelake", **conf: s
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the cluster, if any.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already
-    set on the SparkContext).  Returns ``None`` when neither is set.
+    set on the SparkContext).  Only when neither is set, a ``_checkpoints``
+    folder under the warehouse directory is used: the warehouse is where the
+    cluster keeps managed tables, so it is shared storage, not a local disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        return None
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        root = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -59,31 +60,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used after the JSON parse and after the per-match choice, so that the
     branches reading them (outcomes, five tables) do not recompute them.  The
     table lives on the cluster's shared storage, so it survives the loss of
-    any executor.  Without a configured folder the frame is returned
-    unchanged (still correct, only recomputed per branch).
+    any executor.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    if root is None:
-        return df
     path = os.path.join(root, f"gamelake-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    """Default folder for a named table store under the warehouse directory."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return os.path.join(warehouse, "gamelake", name)
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name for job output that must outlive one stage.
 
     Placed under the shared checkpoint folder when the cluster names one,
     else under the warehouse directory.
     """
-    root = checkpoint_root(spark) or table_root(spark, "_scratch")
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

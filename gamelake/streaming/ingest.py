@@ -112,7 +112,7 @@ class StreamingLoad:
         touched = batch.select("match_id").distinct()
         buckets = [r[0] for r in batch.select(match_bucket().alias("b")).distinct().collect()]
         landed = self.landed(buckets).join(touched, "match_id", "left_semi")
-        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed, materialize=False)
+        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed)
         staging = os.path.join(self.store.root, f"_staging_{batch_id}_{uuid.uuid4().hex[:8]}")
         # Freeze this batch's decisions (outcomes and table rows) first.
         load.choice.select("match_id", "status", "reason", F.col("chosen.fetched_at").alias("chosen_at")).write.parquet(
