@@ -10,7 +10,7 @@ from gamelake.functions import local_wall_time
 from gamelake.operators.choice import STATUSES, body_tie_ranks, is_candidate
 from gamelake.operators.documents import with_documents
 from gamelake.operators.ordering import running_max_before
-from gamelake.plans.load import MatchLoad, backfill, default_store, high_water_mark, new_matches_since
+from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, backfill, default_store, high_water_mark, new_matches_since
 from gamelake.sources import catalogs
 from gamelake.sources.landed import Landed
 from gamelake.sources.roster import resolve_roster as resolve_roster_frame
@@ -211,3 +211,110 @@ def match_local_times(spark: SparkSession, source_dir: str, tz: str = "UTC") ->
     """Game start of every loaded match as wall-clock time in ``tz``."""
     docs = MatchLoad.from_landed(spark, source_dir).docs
     return docs.select("match_id", local_wall_time(F.col("info.gameCreation"), tz).alias("local_datetime"))
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables; those after the load's rules
+# append to its WITH list (see loaded_tables.sql).
+
+LOAD_SUMMARY_SQL = LOADED_TABLES_SQL + """,
+landed_counts AS (SELECT match_id, count(*) AS n FROM match_payloads GROUP BY match_id),
+statuses AS (SELECT * FROM (VALUES ('loaded'), ('skipped'), ('quarantined')) v(status))
+SELECT s.status, count(o.match_id) AS matches, coalesce(sum(c.n), 0) AS landed_rows
+FROM statuses s LEFT JOIN outcome o ON o.status = s.status LEFT JOIN landed_counts c ON c.match_id = o.match_id
+GROUP BY s.status
+"""
+
+QUARANTINE_PAYLOADS_SQL = LOADED_TABLES_SQL + """
+SELECT r.match_id, o.reason, r.fetched_at, r.requested_for, CAST(length(r.body) AS BIGINT) AS body_chars
+FROM ranked r JOIN outcome o ON o.match_id = r.match_id
+WHERE o.status = 'quarantined' AND r.first_rank = 1
+"""
+
+CHOSEN_PAYLOADS_SQL = LOADED_TABLES_SQL + """,
+pick AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY (candidate AND is_json) DESC, fetched_at, body, requested_for) AS k
+    FROM landed
+)
+SELECT match_id,
+    max(CASE WHEN k = 1 AND candidate AND is_json THEN fetched_at END) AS chosen_fetched_at,
+    max(CASE WHEN k = 1 AND candidate AND is_json THEN requested_for END) AS requested_for,
+    count(*) AS landed_rows, count(*) FILTER (WHERE http_status <> 200) AS failed_rows,
+    count(DISTINCT body) AS distinct_bodies
+FROM pick GROUP BY match_id
+"""
+
+RESOLVE_ROSTER_SQL = LOADED_TABLES_SQL + """,
+pairs AS (
+    SELECT name_key, tag_key, count(*) AS entries FROM (
+        SELECT
+            lower(regexp_replace(game_name, '^[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')) AS name_key,
+            lower(regexp_replace(tag_line, '^[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')) AS tag_key
+        FROM roster WHERE tag_line IS NOT NULL
+    ) GROUP BY ALL
+)
+SELECT p.name_key, p.tag_key, a.puuid, p.entries
+FROM pairs p LEFT JOIN norm_accounts a ON a.name_key = p.name_key AND a.tag_key = p.tag_key
+"""
+
+RECENT_MATCH_IDS_SQL = LOADED_TABLES_SQL + """,
+listed AS (
+    SELECT h.puuid, h.fetched_at, unnest(h.match_ids[1:20]) AS match_id
+    FROM match_history h WHERE h.puuid IN (SELECT puuid FROM tracked)
+),
+usable AS (SELECT DISTINCT match_id FROM match_payloads WHERE http_status = 200 AND body IS NOT NULL)
+SELECT l.puuid, l.match_id, min(l.fetched_at) AS first_listed_at, bool_or(u.match_id IS NOT NULL) AS landed
+FROM listed l LEFT JOIN usable u ON u.match_id = l.match_id GROUP BY l.puuid, l.match_id
+"""
+
+MISSING_PAYLOADS_SQL = LOADED_TABLES_SQL + """,
+listed AS (
+    SELECT h.puuid, h.fetched_at, unnest(h.match_ids) AS match_id
+    FROM match_history h WHERE h.puuid IN (SELECT puuid FROM tracked)
+),
+firsts AS (SELECT puuid, match_id, min(fetched_at) AS first_listed_at FROM listed GROUP BY ALL)
+SELECT f.puuid, f.match_id,
+    (SELECT count(*) FROM match_payloads p WHERE p.match_id = f.match_id AND p.http_status <> 200) AS failed_fetches,
+    f.first_listed_at
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM match_payloads p WHERE p.match_id = f.match_id AND p.http_status = 200 AND p.body IS NOT NULL)
+"""
+
+LATE_PAYLOADS_SQL = LOADED_TABLES_SQL + """,
+arrivals AS (SELECT c.match_id, c.fetched_at, m.datetime FROM chosen c JOIN matches m USING (match_id)),
+marked AS (
+    SELECT a.*, (SELECT max(b.datetime) FROM arrivals b WHERE b.fetched_at < a.fetched_at) AS mark_at_arrival
+    FROM arrivals a
+)
+SELECT match_id, datetime, fetched_at, mark_at_arrival FROM marked WHERE datetime <= mark_at_arrival
+"""
+
+TRACKED_PARTICIPANTS_SQL = LOADED_TABLES_SQL + """
+SELECT tp.match_id, tp.puuid, CAST(tp.pos AS INTEGER) AS pos, tp.username, tp.pos = r.pos AS is_reference
+FROM tracked_parts tp JOIN reference r USING (match_id) WHERE tp.occurrence = 1
+"""
+
+LATEST_ITEM_CATALOG_VERSION_SQL = """
+WITH latest AS (SELECT versions[1] AS version, fetched_at AS listed_at FROM patch_versions ORDER BY fetched_at DESC LIMIT 1)
+SELECT version, listed_at, EXISTS (SELECT 1 FROM item_catalogs c WHERE c.version = latest.version) AS has_catalog FROM latest
+"""
+
+ITEM_DIMENSION_SQL = LOADED_TABLES_SQL + """
+SELECT d.item_id, d.item_name,
+    CAST(json_extract(ic.body, '$.data."' || CAST(d.item_id AS VARCHAR) || '".gold.total') AS BIGINT) AS total_gold
+FROM item_dim d JOIN item_catalogs ic ON ic.version = (SELECT version FROM item_version)
+"""
+
+RUNE_DIMENSION_SQL = LOADED_TABLES_SQL + """
+SELECT rune.id AS rune_id,
+    arg_max(rune.name, CAST(tree_id AS BIGINT) * 1000000 + slot * 1000 + rune_pos) AS rune_name,
+    arg_max(tree_id, CAST(tree_id AS BIGINT) * 1000000 + slot * 1000 + rune_pos) AS tree_id,
+    CAST(arg_max(slot, CAST(tree_id AS BIGINT) * 1000000 + slot * 1000 + rune_pos) AS INTEGER) AS slot
+FROM rune_list GROUP BY rune.id
+"""
+
+NEW_MATCHES_SINCE_MARK_SQL = LOADED_TABLES_SQL + "SELECT match_id, datetime FROM matches"
+
+MATCH_LOCAL_TIMES_SQL = LOADED_TABLES_SQL + """
+SELECT match_id, make_timestamp(info.gameCreation * 1000) AS local_datetime FROM chosen
+"""

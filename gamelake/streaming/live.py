@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gamelake.operators.choice import STATUSES
 from gamelake.plans.analytics import play_sessions
 from gamelake.plans.audit import missing_payloads_frame
-from gamelake.plans.load import default_store
+from gamelake.plans.load import LOADED_TABLES_SQL, default_store
 from gamelake.plans.reports import champ_winrates
 from gamelake.sources.landed import Landed
 from gamelake.sources.roster import resolve_roster
@@ -65,6 +65,12 @@ def stream_champ_winrates(spark, source_dir, store=None, checkpoint=None, max_fi
     )
 
 
+#: Loaded matches per hour and mode, in SQL over the load's WITH list.
+HOURLY_MATCH_COUNTS_SQL = LOADED_TABLES_SQL + """
+SELECT date_trunc('hour', datetime) AS window_start, game_mode, count(*) AS matches FROM matches GROUP BY ALL
+"""
+
+
 def hourly_match_counts(matches: DataFrame) -> DataFrame:
     """Loaded matches per hour of game start and game mode."""
     return matches.groupBy(F.date_trunc("hour", F.col("datetime")).cast("timestamp_ntz").alias("window_start"), "game_mode").agg(
