@@ -422,7 +422,7 @@ def play_sessions(t: dict[str, DataFrame], gap_minutes: int = 30) -> DataFrame:
     return play_sessions_frame(games, gap_minutes)
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected results in SQL
 # Each statement appends to the load's WITH list (see loaded_tables.sql).
 
 _PM = """,

@@ -213,7 +213,7 @@ def match_local_times(spark: SparkSession, source_dir: str, tz: str = "UTC") ->
     return docs.select("match_id", local_wall_time(F.col("info.gameCreation"), tz).alias("local_datetime"))
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------------------ expected results in SQL
 # DuckDB statements over the landed tables; those after the load's rules
 # append to its WITH list (see loaded_tables.sql).
 
@@ -291,7 +291,7 @@ SELECT match_id, datetime, fetched_at, mark_at_arrival FROM marked WHERE datetim
 
 TRACKED_PARTICIPANTS_SQL = LOADED_TABLES_SQL + """
 SELECT tp.match_id, tp.puuid, CAST(tp.pos AS INTEGER) AS pos, tp.username, tp.pos = r.pos AS is_reference
-FROM tracked_parts tp JOIN reference r USING (match_id) WHERE tp.occurrence = 1
+FROM tracked_parts tp JOIN first_tracked_pos r USING (match_id) WHERE tp.occurrence = 1
 """
 
 LATEST_ITEM_CATALOG_VERSION_SQL = """

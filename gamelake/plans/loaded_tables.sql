@@ -100,7 +100,7 @@ first_tracked AS (
     SELECT *, row_number() OVER (PARTITION BY match_id, username ORDER BY pos) AS user_rank
     FROM tracked_parts WHERE occurrence = 1
 ),
-reference AS (
+first_tracked_pos AS (
     SELECT match_id, min(pos) AS pos FROM tracked_parts GROUP BY match_id
 ),
 matches AS (
@@ -132,7 +132,7 @@ sides AS (
     SELECT pa.match_id, pa.pos, pa.p.championName AS champ,
         (pa.p.teamId = rp.p.teamId) AS friend,
         row_number() OVER (PARTITION BY pa.match_id, (pa.p.teamId = rp.p.teamId) ORDER BY pa.pos) AS k
-    FROM parts pa JOIN reference r ON r.match_id = pa.match_id
+    FROM parts pa JOIN first_tracked_pos r ON r.match_id = pa.match_id
     JOIN parts rp ON rp.match_id = r.match_id AND rp.pos = r.pos
 ),
 champs AS (

@@ -16,6 +16,7 @@ from gamelake.operators.item_slots import best_items, item_slot_rates, rank_item
 from gamelake.operators.ordering import group_positions
 from gamelake.operators.rates import win_rate_pct
 from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, default_store
+from gamelake.session import scratch_path
 from gamelake.sources.store import TableStore
 
 _SLOT_ROWS_SQL = """,
@@ -338,14 +339,16 @@ def opponent_choices_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wide_match_export_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write the wide export to ``target`` (replacing its content) and read it back."""
-    from gamelake.session import scratch_path
-
+    """Write the wide export to a new folder (or ``target``) and read it back."""
     target = target or scratch_path(spark, "wide-export")
     wide_match_export(_tables(spark, source_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def reference_compat_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``items`` exactly as the original loader credits items and runes."""
+def compat_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``items`` as the original loader filled it, for parity with data it stored.
+
+    That loader took a champion's items from the earliest participant on the
+    champion, tracked or not, and gave every row the runes of participant 0.
+    """
     return MatchLoad.from_landed(spark, source_dir).table("items", compat=True)

@@ -1,6 +1,6 @@
 """Item and rune catalogs flattened to lookup dimensions.
 
-Both catalogs are small, fixed-size reference data (hundreds of rows).  The
+Both catalogs are small, fixed-size lookup data (hundreds of rows).  The
 loaders join them with a size-checked broadcast (see
 :mod:`gamelake.operators.lookup`).
 """

@@ -41,7 +41,7 @@ def test_wall_time_ignores_session_zone(spark):
 
 
 def test_normalize_name_trims_unicode_space(spark):
-    # Names as people type them: tabs, no-break and ideographic spaces.
+    # Made-up names, typed with tabs, no-break and ideographic spaces.
     rows = [(" Quiet Harbor　",), ("\tna1 ",), ("  Frost Tide ",)]
     df = spark.createDataFrame(rows, "v string")
     assert [r[0] for r in df.select(normalize_name("v")).collect()] == ["quiet harbor", "na1", "frost tide"]
