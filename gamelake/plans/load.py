@@ -50,6 +50,8 @@ class MatchLoad:
     rune_trees: DataFrame
     rune_version: str = DEFAULT_RUNE_VERSION
     materialize: bool = True
+    #: Already parsed rows of ``payloads`` (``with_documents`` output), if kept.
+    parsed_rows: DataFrame | None = None
 
     @classmethod
     def from_landed(cls, spark: SparkSession, source_dir: str, payloads: DataFrame | None = None, **kw) -> "MatchLoad":
@@ -78,6 +80,8 @@ class MatchLoad:
         groups), the rows are first spread round-robin so every core parses;
         a large landing area already has enough splits and is parsed in place.
         """
+        if self.parsed_rows is not None:
+            return self.parsed_rows
         payloads = self.payloads
         cores = payloads.sparkSession.sparkContext.defaultParallelism
         if payloads.rdd.getNumPartitions() < cores:

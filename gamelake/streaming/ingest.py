@@ -6,9 +6,12 @@ A landed-payload stream is processed with ``foreachBatch``:
    folder per batch id, written once: a replayed batch after a restart finds
    its folder complete and skips it, so nothing is stored twice).  The log
    is partitioned by a hash bucket of ``match_id``;
+   Next to it, the batch's parsed documents are logged the same way, so
+   no body is parsed twice;
 2. the matches named in the batch are re-decided over every landed row of
    those matches (earliest valid body, whatever order the bodies came in),
-   reading only the log buckets those matches fall in;
+   reading only the parsed-log buckets those matches fall in (raw bodies
+   only when two different bodies share a fetch instant);
 3. newly loaded matches are appended to the five tables; a match whose
    chosen body changed because an earlier-fetched valid body arrived late
    has its rows replaced (the tables are rewritten through a staging copy;
@@ -28,12 +31,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelake.operators.documents import with_documents
 from gamelake.plans.load import MatchLoad
 from gamelake.schemas import OUTCOMES, TABLE_KEYS, TABLES
 from gamelake.sources.landed import landed_path
 from gamelake.sources.store import TableStore, _exists
 
 LANDED_LOG = "_landed_log"
+PARSED_LOG = "_parsed_log"
 OUTCOME_TABLE = "load_outcomes"
 
 #: Hash buckets of ``match_id`` the landed log is partitioned by, so a batch
@@ -87,23 +92,40 @@ class StreamingLoad:
         return os.path.join(self.store.path(LANDED_LOG), f"batch={batch_id}")
 
     def append_log(self, batch: DataFrame, batch_id: int) -> bool:
-        """Write the batch once; ``False`` when a replay finds it written."""
-        path = self._log_path(batch_id)
-        if _exists(self.spark, os.path.join(path, "_SUCCESS")):
+        """Write the batch once, raw and parsed; ``False`` when a replay finds it written.
+
+        The parsed copy (narrow documents, no bodies) is what later batches
+        re-decide from; the raw copy is read only to order two different
+        bodies fetched at the same instant.
+        """
+        raw = self._log_path(batch_id)
+        parsed = os.path.join(self.store.path(PARSED_LOG), f"batch={batch_id}")
+        if _exists(self.spark, os.path.join(parsed, "_SUCCESS")):
             return False
-        batch.withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        if not _exists(self.spark, os.path.join(raw, "_SUCCESS")):
+            batch.withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(raw)
+        logged = self._read_log(LANDED_LOG, None).where(F.col("batch") == batch_id).drop("batch")
+        with_documents(logged).withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(parsed)
         return True
 
+    def _read_log(self, name: str, buckets: list[int] | None) -> DataFrame:
+        log = self.store.path(name)
+        df = self.spark.read.option("basePath", log).parquet(log)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.drop("bucket")
+
     def landed(self, buckets: list[int] | None = None) -> DataFrame:
         """Every landed row so far, or only those in the given buckets
         (the filter prunes the log's partitions, so other buckets are not read)."""
-        log = self.store.path(LANDED_LOG)
-        if not _exists(self.spark, log):
+        if not _exists(self.spark, self.store.path(LANDED_LOG)):
             return None
-        df = self.spark.read.option("basePath", log).parquet(log)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df.drop("batch", "bucket")
+        return self._read_log(LANDED_LOG, buckets).drop("batch")
+
+    def parsed(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._read_log(PARSED_LOG, buckets).drop("batch")
 
     # -- per batch ----------------------------------------------------
 
@@ -112,7 +134,8 @@ class StreamingLoad:
         touched = batch.select("match_id").distinct()
         buckets = [r[0] for r in batch.select(match_bucket().alias("b")).distinct().collect()]
         landed = self.landed(buckets).join(touched, "match_id", "left_semi")
-        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed)
+        parsed = self.parsed(buckets).join(touched, "match_id", "left_semi")
+        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed, parsed_rows=parsed)
         staging = os.path.join(self.store.root, f"_staging_{batch_id}_{uuid.uuid4().hex[:8]}")
         # Freeze this batch's decisions (outcomes and table rows) first.
         load.choice.select("match_id", "status", "reason", F.col("chosen.fetched_at").alias("chosen_at")).write.parquet(
