@@ -651,3 +651,56 @@ SELECT username, count(*) AS games, avg(y) AS mean_cs_per_min,
     CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) * 30 END AS slope_per_30_days
 FROM xy WHERE n >= 5 GROUP BY username
 """
+
+PLAY_SESSIONS_SQL = LOADED_TABLES_SQL + _PM + """,
+ends AS (
+    SELECT *, datetime + to_microseconds(CAST(game_duration * 1000000 AS BIGINT)) AS game_end FROM pm
+),
+flagged AS (
+    SELECT *, max(game_end) OVER (PARTITION BY username ORDER BY datetime, match_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+    FROM ends
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN prev_end IS NULL OR datetime > prev_end + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY username ORDER BY datetime, match_id ROWS UNBOUNDED PRECEDING) AS session
+    FROM flagged
+)
+SELECT username, min(datetime) AS session_start, max(game_end) AS session_end, count(*) AS games,
+    count(*) FILTER (WHERE win) AS wins
+FROM numbered GROUP BY username, session
+"""
+
+STAT_OUTLIER_GAMES_SQL = LOADED_TABLES_SQL + """,
+pms AS (
+    SELECT pi.match_id, pi.username, pi.player_champ, cs.cs / (m.game_duration / 60.0) AS cs_per_min
+    FROM player_info pi JOIN matches m USING (match_id)
+    JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+    WHERE m.game_duration > 600
+      AND EXISTS (SELECT 1 FROM items i WHERE i.match_id = pi.match_id AND i.champ_name = pi.player_champ)
+),
+st AS (SELECT player_champ, count(*) AS n, avg(cs_per_min) AS mu, stddev_pop(cs_per_min) AS sd FROM pms GROUP BY ALL)
+SELECT p.match_id, p.username, p.player_champ, p.cs_per_min, (p.cs_per_min - st.mu) / st.sd AS z
+FROM pms p JOIN st USING (player_champ)
+WHERE st.n >= 30 AND st.sd > 0 AND abs(p.cs_per_min - st.mu) > 4 * st.sd
+"""
+
+ITEM_PAIR_COOCCURRENCE_SQL = LOADED_TABLES_SQL + """,
+builds AS (
+    SELECT row_number() OVER () AS b, pi.player_champ, pi.win,
+        list_distinct(list_filter([i.item1, i.item2, i.item3, i.item4, i.item5, i.item6],
+                                  lambda x: x IS NOT NULL AND x <> 'Unknown')) AS s
+    FROM player_info pi JOIN items i ON i.match_id = pi.match_id AND i.champ_name = pi.player_champ
+),
+one AS (SELECT b, player_champ, win, unnest(s) AS item FROM builds)
+SELECT x.player_champ, x.item AS item_a, y.item AS item_b, count(*) AS games,
+    CAST(count(*) FILTER (WHERE x.win) AS DOUBLE) / NULLIF(count(x.win), 0) AS win_rate
+FROM one x JOIN one y ON x.b = y.b AND x.item < y.item
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+HOURLY_PLAY_PATTERN_SQL = LOADED_TABLES_SQL + _PM + """
+SELECT username, CAST(isodow(datetime) AS INTEGER) AS weekday, CAST(hour(datetime) AS INTEGER) AS hour,
+    count(*) AS games, count(*) FILTER (WHERE win) AS wins
+FROM pm GROUP BY ALL
+"""

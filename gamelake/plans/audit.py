@@ -318,3 +318,31 @@ NEW_MATCHES_SINCE_MARK_SQL = LOADED_TABLES_SQL + "SELECT match_id, datetime FROM
 MATCH_LOCAL_TIMES_SQL = LOADED_TABLES_SQL + """
 SELECT match_id, make_timestamp(info.gameCreation * 1000) AS local_datetime FROM chosen
 """
+
+PARTICIPANT_ROWS_SQL = LOADED_TABLES_SQL + """
+SELECT match_id, CAST(pos AS INTEGER) AS pos, p.puuid, p.championName AS champion_name, p.teamId AS team_id,
+    p.lane, p.win, [p.item0, p.item1, p.item2, p.item3, p.item4, p.item5, p.item6] AS items,
+    p.kills, p.deaths, p.assists, p.goldEarned AS gold_earned, p.totalMinionsKilled AS minions,
+    p.neutralMinionsKilled AS neutral_minions, p.visionScore AS vision_score,
+    p.totalDamageDealtToChampions AS damage_to_champions,
+    list_transform(p.perks.styles[1].selections, lambda s: s.perk) AS primary_perks,
+    list_transform(p.perks.styles[2].selections, lambda s: s.perk) AS secondary_perks
+FROM parts
+"""
+
+UNMAPPED_CATALOG_IDS_SQL = LOADED_TABLES_SQL + """,
+item_uses AS (
+    SELECT 'item' AS kind, x.id, pa.match_id
+    FROM parts pa, LATERAL (SELECT unnest([pa.p.item0, pa.p.item1, pa.p.item2, pa.p.item3, pa.p.item4,
+                                           pa.p.item5, pa.p.item6]) AS id) x
+    WHERE x.id IS NOT NULL AND x.id <> 0 AND x.id NOT IN (SELECT item_id FROM item_dim)
+),
+rune_uses AS (
+    SELECT 'rune' AS kind, CAST(x.id AS BIGINT) AS id, pa.match_id
+    FROM parts pa, LATERAL (SELECT unnest([pa.p.perks.styles[1].selections[1].perk,
+                                           pa.p.perks.styles[2].selections[1].perk]) AS id) x
+    WHERE x.id IS NOT NULL AND x.id NOT IN (SELECT rune_id FROM rune_dim)
+)
+SELECT kind, id, count(*) AS occurrences, count(DISTINCT match_id) AS matches
+FROM (SELECT * FROM item_uses UNION ALL SELECT * FROM rune_uses) GROUP BY kind, id
+"""

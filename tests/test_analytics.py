@@ -20,6 +20,10 @@ TABLE_ONLY = {
     "champion_mastery_curve": A.CHAMPION_MASTERY_CURVE_SQL,
     "rolling_form": A.ROLLING_FORM_SQL,
     "win_streaks": A.WIN_STREAKS_SQL,
+    "play_sessions": A.PLAY_SESSIONS_SQL,
+    "stat_outlier_games": A.STAT_OUTLIER_GAMES_SQL,
+    "item_pair_cooccurrence": A.ITEM_PAIR_COOCCURRENCE_SQL,
+    "hourly_play_pattern": A.HOURLY_PLAY_PATTERN_SQL,
 }
 
 WITH_PARTS = {

@@ -19,6 +19,8 @@ CASES = {
     "rune_dimension": AU.RUNE_DIMENSION_SQL,
     "new_matches_since_mark": AU.NEW_MATCHES_SINCE_MARK_SQL,
     "match_local_times": AU.MATCH_LOCAL_TIMES_SQL,
+    "participant_rows": AU.PARTICIPANT_ROWS_SQL,
+    "unmapped_catalog_ids": AU.UNMAPPED_CATALOG_IDS_SQL,
 }
 
 
