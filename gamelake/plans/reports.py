@@ -352,3 +352,89 @@ def compat_items_table(spark: SparkSession, source_dir: str) -> DataFrame:
     champion, tracked or not, and gave every row the runes of participant 0.
     """
     return MatchLoad.from_landed(spark, source_dir).table("items", compat=True)
+
+
+# ------------------------------------------------- more expected results in SQL
+
+CHAMPION_CHOICES_SQL = LOADED_TABLES_SQL + """,
+champ_names AS (
+    SELECT DISTINCT pi.player_champ FROM player_info pi
+    JOIN items i ON i.match_id = pi.match_id AND i.champ_name = pi.player_champ
+    WHERE pi.player_champ IS NOT NULL
+)
+SELECT player_champ, CAST(row_number() OVER (ORDER BY player_champ) AS INTEGER) AS pos FROM champ_names
+"""
+
+OPPONENT_CHOICES_SQL = LOADED_TABLES_SQL + """,
+pairs AS (
+    SELECT DISTINCT pi.player_champ, pi.opposing_champ FROM player_info pi
+    JOIN items i ON i.match_id = pi.match_id AND i.champ_name = pi.player_champ
+    WHERE pi.player_champ IS NOT NULL AND pi.opposing_champ IS NOT NULL
+)
+SELECT player_champ, opposing_champ,
+    CAST(row_number() OVER (PARTITION BY player_champ ORDER BY opposing_champ) AS INTEGER) AS pos
+FROM pairs
+"""
+
+BEST_BUILD_LABELS_SQL = BEST_BUILD_SQL.rstrip().replace(
+    "SELECT player_champ, slot, item, win_rate, games FROM ranked_items WHERE rn = 1",
+    "SELECT player_champ, slot, 'ITEM' || slot || ': ' || item || ' (Win Rate: ' || printf('%.2f', win_rate * 100) || '%)' AS label "
+    "FROM ranked_items WHERE rn = 1",
+)
+
+CS_TREND_LABELS_SQL = CS_TREND_SQL.rstrip().replace(
+    "SELECT *, row_number() OVER (PARTITION BY player_champ ORDER BY datetime, match_id, username) AS pos\nFROM trend_rows",
+    "SELECT match_id, username, row_number() OVER (PARTITION BY player_champ ORDER BY datetime, match_id, username) AS pos, "
+    "strftime(datetime, '%Y-%m-%d %H:%M') AS time_label\nFROM trend_rows",
+)
+
+WIDE_MATCH_EXPORT_SQL = LOADED_TABLES_SQL + """
+SELECT m.*, c.friend_champ1, c.friend_champ2, c.friend_champ3, c.friend_champ4, c.friend_champ5,
+    c.enemy_champ1, c.enemy_champ2, c.enemy_champ3, c.enemy_champ4, c.enemy_champ5,
+    i.* EXCLUDE (match_id), s.gold_earned, s.kills, s.deaths, s.assists, s.cs, s.vision_score
+FROM items i JOIN matches m ON m.match_id = i.match_id JOIN champs c ON c.match_id = i.match_id
+JOIN champ_stats s ON s.match_id = i.match_id AND s.champ_name = i.champ_name
+"""
+
+REFRESH_STATS_MODELS_SQL = LOADED_TABLES_SQL + """
+SELECT 'champ_winrates' AS model, 'table' AS kind,
+    (SELECT count(DISTINCT pi.player_champ) FROM player_info pi JOIN matches m USING (match_id)
+     WHERE m.game_mode = 'Ranked') AS row_count
+UNION ALL
+SELECT 'player_match_stats', 'view',
+    (SELECT count(*) FROM player_info pi JOIN matches m USING (match_id)
+     JOIN champ_stats cs ON cs.match_id = pi.match_id AND cs.champ_name = pi.player_champ
+     WHERE m.game_duration > 600
+       AND EXISTS (SELECT 1 FROM items i WHERE i.match_id = pi.match_id AND i.champ_name = pi.player_champ))
+"""
+
+COMPAT_ITEMS_TABLE_SQL = LOADED_TABLES_SQL + """,
+first_on_champ AS (
+    SELECT pa.match_id, pa.p.championName AS champ_name, pa.p,
+        row_number() OVER (PARTITION BY pa.match_id, pa.p.championName ORDER BY pa.pos) AS pick
+    FROM parts pa WHERE pa.p.championName IS NOT NULL AND pa.p.championName <> ''
+),
+compat_ids AS (
+    SELECT f.match_id, f.champ_name,
+        z.p.perks.styles[1].selections[1].perk AS primary_id,
+        z.p.perks.styles[2].selections[1].perk AS secondary_id,
+        f.p.item0 AS i1, f.p.item1 AS i2, f.p.item2 AS i3, f.p.item3 AS i4, f.p.item4 AS i5, f.p.item5 AS i6,
+        f.p.item6 AS i7, f.p.item7 AS i8
+    FROM first_on_champ f JOIN parts z ON z.match_id = f.match_id AND z.pos = 0
+    WHERE f.pick = 1
+)
+SELECT x.match_id, x.champ_name,
+    CASE WHEN x.primary_id IS NULL THEN NULL
+         ELSE coalesce((SELECT rune_name FROM rune_dim WHERE rune_id = x.primary_id), 'Unknown (' || x.primary_id || ')') END AS primary_rune,
+    CASE WHEN x.secondary_id IS NULL THEN NULL
+         ELSE coalesce((SELECT rune_name FROM rune_dim WHERE rune_id = x.secondary_id), 'Unknown (' || x.secondary_id || ')') END AS secondary_rune,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i1), 'Unknown') AS item1, CAST(NULL AS DOUBLE) AS purchase_time1,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i2), 'Unknown') AS item2, CAST(NULL AS DOUBLE) AS purchase_time2,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i3), 'Unknown') AS item3, CAST(NULL AS DOUBLE) AS purchase_time3,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i4), 'Unknown') AS item4, CAST(NULL AS DOUBLE) AS purchase_time4,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i5), 'Unknown') AS item5, CAST(NULL AS DOUBLE) AS purchase_time5,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i6), 'Unknown') AS item6, CAST(NULL AS DOUBLE) AS purchase_time6,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i7), 'Unknown') AS item7, CAST(NULL AS DOUBLE) AS purchase_time7,
+    coalesce((SELECT item_name FROM item_dim WHERE item_id = x.i8), 'Unknown') AS item8, CAST(NULL AS DOUBLE) AS purchase_time8
+FROM compat_ids x
+"""

@@ -56,3 +56,21 @@ def test_unknown_champion_gives_empty_frame_with_schema(ctx):
     df = R.best_build(t["player_info"], t["items"], champ="no such champion")
     assert df.count() == 0
     assert df.columns == ["player_champ", "slot", "item", "win_rate", "games"]
+
+
+def _source_cases():
+    return {
+        "champion_choices_job": R.CHAMPION_CHOICES_SQL,
+        "opponent_choices_job": R.OPPONENT_CHOICES_SQL,
+        "best_build_labels_job": R.BEST_BUILD_LABELS_SQL,
+        "cs_trend_labels_job": R.CS_TREND_LABELS_SQL,
+        "wide_match_export_job": R.WIDE_MATCH_EXPORT_SQL,
+        "refresh_stats_models": R.REFRESH_STATS_MODELS_SQL,
+        "compat_items_table": R.COMPAT_ITEMS_TABLE_SQL,
+    }
+
+
+@pytest.mark.parametrize("name", list(_source_cases()))
+def test_jobs_match_sql(spark, small_dir, odd_dir, name):
+    for d in (small_dir, odd_dir):
+        assert_same(getattr(R, name)(spark, d), duck(d), _source_cases()[name])
