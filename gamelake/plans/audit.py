@@ -346,3 +346,18 @@ rune_uses AS (
 SELECT kind, id, count(*) AS occurrences, count(DISTINCT match_id) AS matches
 FROM (SELECT * FROM item_uses UNION ALL SELECT * FROM rune_uses) GROUP BY kind, id
 """
+
+PARSE_MATCH_PAYLOADS_SQL = LOADED_TABLES_SQL + """,
+every_row AS (
+    SELECT match_id, fetched_at, http_status, is_json,
+        CASE WHEN is_json THEN try(json_transform(CASE WHEN is_json THEN body ELSE '{}' END,
+            '{"info": {"gameCreation": "BIGINT", "gameDuration": "BIGINT", "gameMode": "VARCHAR",
+              "queueId": "INTEGER", "gameVersion": "VARCHAR", "participants": ["JSON"]}}')).info END AS info
+    FROM landed
+)
+SELECT match_id, fetched_at, http_status, is_json AS parsed,
+    info.gameCreation AS game_creation, info.gameDuration AS game_duration, info.gameMode AS game_mode,
+    info.queueId AS queue_id, info.gameVersion AS game_version,
+    CAST(len(info.participants) AS INTEGER) AS participant_count
+FROM every_row
+"""

@@ -21,6 +21,7 @@ CASES = {
     "match_local_times": AU.MATCH_LOCAL_TIMES_SQL,
     "participant_rows": AU.PARTICIPANT_ROWS_SQL,
     "unmapped_catalog_ids": AU.UNMAPPED_CATALOG_IDS_SQL,
+    "parse_match_payloads": AU.PARSE_MATCH_PAYLOADS_SQL,
 }
 
 
