@@ -184,3 +184,41 @@ def test_cs_quantiles_within_two_percent(ctx):
         for q, col in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
             exact = _exact_quantile(vals, q)
             assert abs(r[col] - exact) <= 0.02 * abs(exact) + 1e-9
+
+
+def _wcss(x, labels):
+    return float(sum(((x[labels == c] - x[labels == c].mean(axis=0)) ** 2).sum() for c in np.unique(labels)))
+
+
+def test_role_clusters_cost_near_best_of_restarts(ctx):
+    load, t = ctx
+    parts = load.participant_rows()
+    feats = M.champion_features(t, parts).toPandas().sort_values("champion_name")
+    got = M.champion_role_clusters(t, parts).toPandas().merge(feats, on="champion_name")
+    cols = ["kills", "deaths", "assists", "gold", "cs", "damage"]
+    x = got[cols].to_numpy()
+    k = min(5, len(x))
+    rng = np.random.default_rng(0)
+    best = math.inf
+    for _ in range(20):
+        centers = x[rng.choice(len(x), k, replace=False)]
+        for _ in range(100):
+            labels = ((x[:, None, :] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+            new = np.array([x[labels == c].mean(axis=0) if (labels == c).any() else centers[c] for c in range(k)])
+            if np.allclose(new, centers):
+                break
+            centers = new
+        best = min(best, _wcss(x, labels))
+    assert _wcss(x, got["cluster"].to_numpy()) <= 1.05 * best + 1e-9
+    assert set(got["cluster"]) <= set(range(k))
+
+
+def test_item_recommendations_shape(ctx):
+    _, t = ctx
+    recs = M.item_recommendations(t, top_n=5).toPandas()
+    assert len(recs) > 0
+    for champ, g in recs.groupby("player_champ"):
+        assert list(sorted(g["rank"])) == list(range(1, len(g) + 1))
+        assert len(g) <= 5
+        assert g.sort_values("rank")["score"].is_monotonic_decreasing
+    assert not recs["item"].isin(["Unknown"]).any()
