@@ -1,11 +1,12 @@
-"""Size-checked dimension lookups.
-
-A dimension is broadcast only when the optimizer's size estimate for it is
-at most ``max_bytes``: then every lookup becomes a broadcast hash join inside
-the probe side's stage.  Above it the join is left to the planner
-(sort-merge, or a broadcast AQE picks from runtime sizes), so a dimension
-that grows with the data never has to fit on every executor.  The estimate
-comes from the plan statistics, so the check runs no job.
+"""Dimension lookups.
+
+Each lookup is a plain left join, and Spark makes the size-checked choice:
+it broadcasts a dimension whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (checked again on runtime sizes by
+adaptive execution), and otherwise sort-merge joins it.  The item and rune
+catalogs are a few hundred rows, so every lookup becomes a broadcast hash join
+inside the probe side's stage; a dimension that grew with the data would
+never be forced onto every executor.
 """
 
 from __future__ import annotations
@@ -13,21 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Estimated size up to which a dimension is broadcast.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(dim: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Hint ``dim`` for broadcast when its estimated size is at most ``max_bytes``."""
-    if estimated_bytes(dim) <= max_bytes:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup_names(
     df: DataFrame,
@@ -42,7 +28,7 @@ def lookup_names(
     each output holds ``dim[value]`` for that id (NULL when absent).  ``dim``
     must be unique on ``key``.
     """
-    small = broadcast_if_small(dim.select(key, value))
+    small = dim.select(key, value)
     out = df
     for i, (name, id_expr) in enumerate(lookups.items()):
         k, v = f"_lk{i}", f"_lv{i}"
