@@ -5,7 +5,7 @@ import pytest
 from gamelake.plans import load as L
 from gamelake.schemas import TABLE_KEYS
 from gamelake.plans.load import MatchLoad
-from tests.util import assert_same, duck
+from tests.util import assert_same, duck, rows_of
 
 CASES = {
     "outcomes": L.OUTCOMES_SQL,
@@ -44,3 +44,12 @@ def test_every_landed_match_has_one_outcome(loaded):
     assert out.count() == landed
     assert out.where("status = 'quarantined' AND reason IS NULL").count() == 0
     assert out.where("status <> 'quarantined' AND reason IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 5, 13])
+def test_input_partitioning_does_not_change_tables(spark, odd_dir, parts):
+    base = MatchLoad.from_landed(spark, odd_dir)
+    shuffled = MatchLoad.from_landed(spark, odd_dir, payloads=base.payloads.repartition(parts))
+    assert rows_of(shuffled.outcomes.collect()) == rows_of(base.outcomes.collect())
+    for name in ("player_info", "items"):
+        assert rows_of(shuffled.table(name).collect()) == rows_of(base.table(name).collect()), name
