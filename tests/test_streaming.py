@@ -58,3 +58,24 @@ def test_stream_fetch_queue_equals_missing_payloads(spark, split_dir):
 
     got = live.stream_fetch_queue(spark, split_dir, max_files=2)
     assert rows_of(got.collect()) == rows_of(missing_payloads(spark, split_dir).collect())
+
+
+def test_stream_resumes_after_a_failed_batch(spark, split_dir):
+    root = tempfile.mkdtemp(prefix="stream-crash-")
+    store = TableStore(spark, os.path.join(root, "store"))
+    ck = os.path.join(root, "ck")
+    failed = []
+
+    def fail_once(state, batch_id):
+        # A failure after batch 1's writes, before its commit: the restart replays it.
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stop in the middle of the stream")
+
+    with pytest.raises(Exception):
+        run_stream(spark, split_dir, store, ck, max_files=2, after_batch=fail_once)
+    state = run_stream(spark, split_dir, store, ck, max_files=2)
+    batch = MatchLoad.from_landed(spark, split_dir)
+    assert rows_of(state.outcomes().collect()) == rows_of(batch.outcomes.collect())
+    for name, df in batch.tables().items():
+        assert rows_of(store.read(name).collect()) == rows_of(df.collect()), name
