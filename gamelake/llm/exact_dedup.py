@@ -115,4 +115,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def _shared_groups(pieces: DataFrame, key: list[str]) -> DataFrame:
     """Number the keys that two or more rows share."""
     counts = pieces.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return stored(counts.select(*key, F.monotonically_increasing_id().alias("group")), "radix-groups")
+    numbered = stored(counts.select(*key, F.monotonically_increasing_id().alias("group")), "radix-groups")
+    # The table grows with the corpus: one plan at every size, never a broadcast.
+    return numbered.hint("merge")
