@@ -253,7 +253,8 @@ def _links(rows: DataFrame, classes: DataFrame, candidates: DataFrame, threshold
     """Compare the texts of each candidate group exactly: ``node, links, other``."""
     wanted = stored(candidates.join(classes, "node").select("node", "component", "copies", "low", "high", "first_id"), "compared")
     sets = stored(
-        rows.join(wanted, rows["doc_id"] == wanted["first_id"])
+        # Grows with the corpus: one plan at every size, never a broadcast.
+        rows.join(wanted.hint("merge"), rows["doc_id"] == wanted["first_id"])
         .select("node", "component", "copies", "low", "high", "text")
         .mapInPandas(_set_reader(words), "node long, component long, copies long, shingles binary"),
         "shingle-sets",
