@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gamelake.llm.byte_bpe import encode_documents
 from gamelake.llm.exact_dedup import exact_duplicates
 from gamelake.llm.near_duplicates import near_duplicates
+from gamelake.llm.packing import pack
+from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,3 +24,16 @@ def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word shingles."""
     return near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pieces that documents are cut into, with a checksum of each one's token ids."""
+    pieces = pack(_table(spark, source_dir, "documents"), tokenizer_path(WORD_BPE))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text decoded from them."""
+    return encode_documents(_table(spark, source_dir, "documents"), tokenizer_path(BYTE_BPE), digest=True)
