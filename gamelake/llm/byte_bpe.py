@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.llm.tokenizer_files import once_per_worker
+
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's White_Space property.
@@ -32,7 +34,6 @@ NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 512
 REMEMBERED_RUNS = 400_000
 ROWS = 256
-_workers: dict[int, "ByteBpe"] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -198,11 +199,9 @@ class ByteBpe:
             yield sum(f[0] for f in found), b" ".join([f[1] for f in found]), b"".join([f[2] for f in found])
 
 
-def _coder(ranks, digest: bool):
+def _coder(ranks_file: str, ranks, digest: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if ranks.id not in _workers:
-            _workers[ranks.id] = ByteBpe(ranks.value)
-        coder = _workers[ranks.id]
+        coder = once_per_worker(("ranks", ranks_file), lambda: ByteBpe(ranks.value))
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.iloc[at : at + ROWS]
@@ -233,4 +232,4 @@ def encode_documents(
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     last = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, decoded string"
-    return rows.mapInPandas(_coder(ranks, digest), f"doc_id long, n_tokens long, {last}")
+    return rows.mapInPandas(_coder(ranks_file, ranks, digest), f"doc_id long, n_tokens long, {last}")

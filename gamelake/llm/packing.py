@@ -19,13 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.llm.tokenizer_files import once_per_worker
+
 #: Words whose ids a worker remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 500_000
 #: Documents tokenized between two outputs of a task.
 ROWS = 256
 
 _WORD = re.compile(r"[^ \t\n\x0b\x0c\r]+")
-_remembered: dict[int, tuple] = {}
 
 
 def decompose(n: int, longest: int) -> list[tuple[int, int]]:
@@ -111,13 +112,11 @@ class WordIds:
         return [b"".join(map(get, w)) for w in words]
 
 
-def _packer(tokenizer, longest: int, end_id: int):
+def _packer(tokenizer_file: str, tokenizer, longest: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer.id not in _remembered:
-            _remembered[tokenizer.id] = (WordIds(tokenizer.value),)
-        (words,) = _remembered[tokenizer.id]
+        words = once_per_worker(("words", tokenizer_file), lambda: WordIds(tokenizer.value))
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.iloc[at : at + ROWS]
@@ -152,7 +151,7 @@ def pack(
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = rows.mapInPandas(
-        _packer(tokenizer, longest, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary"
+        _packer(tokenizer_file, tokenizer, longest, end_id), "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
