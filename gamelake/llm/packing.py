@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gamelake.llm.tokenizer_files import once_per_worker
 
 #: Words whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 #: Documents tokenized between two outputs of a task.
 ROWS = 256
 

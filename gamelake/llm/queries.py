@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.llm.byte_bpe import encode_documents
 from gamelake.llm.exact_dedup import exact_duplicates
 from gamelake.llm.near_duplicates import near_duplicates
 from gamelake.llm.packing import pack
+from gamelake.llm.quality import score_quality
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
 
 
@@ -37,3 +38,15 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
     return encode_documents(_table(spark, source_dir, "documents"), tokenizer_path(BYTE_BPE), digest=True)
+
+
+def _fold(column: str, folds: int) -> Column:
+    """The fold that an id belongs to, from a checksum of its decimal text."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out."""
+    labels = _table(spark, source_dir, "labels").where(_fold("doc_id", 5) != 0)
+    scored = score_quality(_table(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
