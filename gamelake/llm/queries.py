@@ -9,6 +9,7 @@ from gamelake.llm.byte_bpe import encode_documents
 from gamelake.llm.exact_dedup import exact_duplicates
 from gamelake.llm.near_duplicates import near_duplicates
 from gamelake.llm.packing import pack
+from gamelake.llm.personal_data import KINDS, find_personal_data
 from gamelake.llm.quality import score_quality
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
 
@@ -50,3 +51,21 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = _table(spark, source_dir, "labels").where(_fold("doc_id", 5) != 0)
     scored = score_quality(_table(spark, source_dir, "documents"), labels)
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by start and then by kind, joined by commas."""
+    order = F.array(*map(F.lit, KINDS))
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["end"], s["kind"].alias("kind")))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold personal data: counts by pattern, and all spans."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs).select("doc_id", "base_spans", "added_spans")
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(_joined(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+        _joined(F.concat("base_spans", "added_spans")).alias("spans"), F.size("added_spans").cast("long").alias("n_added"),
+    )
