@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from gamelake.llm.byte_bpe import encode_documents
 from gamelake.llm.exact_dedup import exact_duplicates
 from gamelake.llm.near_duplicates import near_duplicates
+from gamelake.llm.neighbours import nearest_neighbours
 from gamelake.llm.packing import pack
 from gamelake.llm.personal_data import KINDS, find_personal_data
 from gamelake.llm.quality import score_quality
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
+from gamelake.llm.url_templates import judge_urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,24 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(_joined(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
         _joined(F.concat("base_spans", "added_spans")).alias("spans"), F.size("added_spans").cast("long").alias("n_added"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+#: Hosts (with all subdomains) and path prefixes whose pages are allowed or blocked.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to allow or block by their URL."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
