@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from gamelake.llm.storage import stored
 
-PIVOTS = 256
+PIVOTS = 512
 #: Nearest pivots that represent a vector.
-LISTED = 96
+LISTED = 64
 #: Part of each block that is ranked again exactly, and its least number of rows.
-SHARE, LEAST = 0.25, 1000
+SHARE, LEAST = 0.15, 1000
 INDEX_BLOCK, QUERY_BLOCK = 8192, 2048
 
 
