@@ -10,6 +10,7 @@ from gamelake.llm.exact_dedup import exact_duplicates
 from gamelake.llm.near_duplicates import near_duplicates
 from gamelake.llm.neighbours import nearest_neighbours
 from gamelake.llm.packing import pack
+from gamelake.llm.page_text import extract_text
 from gamelake.llm.personal_data import KINDS, find_personal_data
 from gamelake.llm.quality import score_quality
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
@@ -92,3 +93,10 @@ URL_RULES = [
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which pages to allow or block by their URL."""
     return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every page."""
+    text = F.col("text")
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.length(text).cast("long").alias("n_chars"))
