@@ -13,6 +13,7 @@ from gamelake.llm.packing import pack
 from gamelake.llm.page_text import extract_text
 from gamelake.llm.personal_data import KINDS, find_personal_data
 from gamelake.llm.quality import score_quality
+from gamelake.llm.suffix_tree import score_texts
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
 from gamelake.llm.url_templates import judge_urls
 
@@ -100,3 +101,10 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     text = F.col("text")
     pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages).select("page_id", "url", "text", F.length(text).cast("long").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is by a model that learnt from nine tenths of them."""
+    held_out = _fold("doc_id", 10) == 0
+    scored = score_texts(_table(spark, source_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
