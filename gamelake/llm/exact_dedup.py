@@ -112,6 +112,29 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return single.unionByName(copies)
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
+    found = stored(exact_duplicates(docs, id_col, text_col), "exact-duplicates")
+    versions = found.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("n"))
+    digest = F.sha2(without_space(F.col(text_col)).cast("binary"), 256)
+    own = [F.col(id_col).cast("long").eqNullSafe(F.col("gone_id")), digest == F.col("gone_text")]
+
+    def named(rows: DataFrame) -> DataFrame:
+        return stored(rows.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")), "versions")
+
+    repeated = named(versions.where("stays AND n > 1"))
+    gone = named(versions.where("NOT stays OR n > 1"))
+    # Grows with the corpus: one plan at every size, never a broadcast.
+    left = docs.join(gone.hint("merge"), own, "left_anti")
+    if repeated.isEmpty():
+        return left
+    # Of rows that repeat id and text one stays: the longest original.
+    copies = docs.join(repeated, own, "left_semi").withColumn("_digest", digest)
+    best = copies.groupBy(id_col, "_digest").agg(F.max_by(F.struct(*docs.columns), F.length(text_col)).alias("row"))
+    best = best.select(F.coalesce("row", F.struct(*[F.lit(None).cast(t).alias(c) for c, t in docs.dtypes])).alias("row"), F.col(id_col).alias("_id"))
+    return left.unionByName(best.select("row.*", "_id").withColumn(id_col, F.col("_id")).drop("_id"))
+
+
 def _shared_groups(pieces: DataFrame, key: list[str]) -> DataFrame:
     """Number the keys that two or more rows share."""
     counts = pieces.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")

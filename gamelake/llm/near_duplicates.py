@@ -249,6 +249,14 @@ def near_duplicates(
     return grouped.unionByName(empty)
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+    """The rows of ``docs`` with one id of each class of :func:`near_duplicates`, the smallest."""
+    found = near_duplicates(docs, id_col=id_col, **settings)
+    gone = found.groupBy("doc_id").agg(F.min(F.col("class_id") < F.col("doc_id")).alias("gone")).where("gone")
+    gone = stored(gone.select(F.col("doc_id").alias("gone_id")), "near-copies").hint("merge")
+    return docs.join(gone, F.col(id_col) == F.col("gone_id"), "left_anti")
+
+
 def _links(rows: DataFrame, classes: DataFrame, candidates: DataFrame, threshold: float, words: int) -> DataFrame:
     """Compare the texts of each candidate group exactly: ``node, links, other``."""
     wanted = stored(candidates.join(classes, "node").select("node", "component", "copies", "low", "high", "first_id"), "compared")

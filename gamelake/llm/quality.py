@@ -119,13 +119,13 @@ class RuleEnsemble:
     intercept: float
     rules: list[tuple[Rule, float]]
 
-    def column(self) -> Column:
-        """The probability of label 1 as an expression over the statistics."""
+    def column(self, within: str = "") -> Column:
+        """The probability of label 1 as an expression over the statistics (fields of ``within``)."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
             holds = F.lit(True)
             for at, above, cut in sorted(rule):
-                value = F.col(STATISTICS[at])
+                value = F.col(within + STATISTICS[at])
                 holds = holds & ((value > cut) if above else (value <= cut))
             total = total + F.when(holds, weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
@@ -159,6 +159,19 @@ def fit_rules(x: np.ndarray, y: np.ndarray, penalty: float = 0.002, steps: int =
     )
 
 
+def _measured(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return stored(rows.mapInPandas(_measure, ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)])), "text-statistics")
+
+
+def _fit(measured: DataFrame, labels: DataFrame, sample_rows: int, id_col: str, label_col: str) -> RuleEnsemble:
+    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label")).where("label IN (0, 1)")
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    chosen = known.orderBy(*order).limit(sample_rows)
+    sample = measured.join(chosen, "doc_id").orderBy(*order, *STATISTICS).limit(sample_rows).toPandas()
+    return fit_rules(sample[STATISTICS].to_numpy(), sample["label"].to_numpy())
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, threshold: float = 0.3,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
@@ -170,11 +183,25 @@ def score_quality(
     labels without a document are ignored.  Null and empty texts are scored by
     their (zero) statistics.  Without labels every score is one half.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    measured = stored(rows.mapInPandas(_measure, ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)])), "text-statistics")
-    known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("double").alias("label")).where("label IN (0, 1)")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = measured.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", *STATISTICS).limit(sample_rows).toPandas()
-    model = fit_rules(sample[STATISTICS].to_numpy(), sample["label"].to_numpy())
+    measured = _measured(docs, id_col, text_col)
+    model = _fit(measured, labels, sample_rows, id_col, label_col)
     scored = measured.select("doc_id", model.column().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_good(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, threshold: float = 0.3,
+    id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` predicts to be good, with all their columns.
+
+    Each row is judged by its own text, so rows may repeat an id.
+    """
+    model = _fit(_measured(docs, id_col, text_col), labels, sample_rows, id_col, label_col)
+
+    @F.pandas_udf(", ".join(f"{s} double" for s in STATISTICS))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(text_statistics(texts.tolist()), columns=STATISTICS)
+
+    judged = docs.withColumn("_measured", F.explode(F.array(measure(text_col))))
+    return judged.where(model.column("_measured.") >= threshold).drop("_measured")
