@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.llm.storage import use_small_batches
 from gamelake.llm.tokenizer_files import once_per_worker
 
 #: Splits text into the pieces that are encoded separately.
@@ -229,6 +230,7 @@ def encode_documents(
     Strings that spell special tokens are ordinary text.  Repeated rows are
     encoded one by one; other columns are ignored.  An empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     last = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, decoded string"

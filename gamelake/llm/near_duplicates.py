@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelake.llm.storage import stored
+from gamelake.llm.storage import stored, use_small_batches
 from gamelake.llm.words import ALNUM_SPLIT, hash_words, mix, slices, split_words
 from gamelake.operators.components import connected_components
 
@@ -211,6 +211,7 @@ def near_duplicates(
     nothing.  Repeated rows are copies of each other.  Other columns are
     ignored.  An empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     length = prefix_length(threshold, recall)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(

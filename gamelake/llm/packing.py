@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.llm.storage import use_small_batches
 from gamelake.llm.tokenizer_files import once_per_worker
 
 #: Words whose ids a worker remembers; it starts anew beyond that.
@@ -147,6 +148,7 @@ def pack(
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
+    use_small_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelake.llm.storage import stored
+from gamelake.llm.storage import stored, use_small_batches
 from gamelake.llm.url_templates import split_url
 
 SLOT = "#"
@@ -244,6 +244,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     are handled one by one; an empty table gives no rows.
     """
     host, _ = split_url(F.col(url_col))
+    use_small_batches(pages.sparkSession)
     wrappers = host_wrappers(pages.select(host.alias("host"), F.col(html_col).alias("page")))
     own = [c for c in pages.columns if c != "text"]
     joined = pages.select(*own, host.alias("_host")).join(wrappers, F.col("_host") == F.col("wrapper_host"), "left")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelake.llm.storage import use_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 
 Span = tuple[int, int, str]
@@ -315,6 +317,7 @@ def find_personal_data(
     spans.  All other columns pass through, except ones of the two new names,
     which are replaced.  Rows are independent, so repeated ones get equal results.
     """
+    use_small_batches(docs.sparkSession)
     field = docs.sparkSession.sparkContext.broadcast(train_field(*read_labelled(labelled)))
     docs = docs.drop("base_spans", "added_spans")
     span = "array<struct<start:int,end:int,kind:string>>"

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.storage import stored
+from gamelake.llm.storage import stored, use_small_batches
 from gamelake.llm.words import SPACE_SPLIT, hash_words, slices, split_words
 
 #: Statistics of a text; shares are of its bytes, or of its words or lines where named so.
@@ -160,6 +160,7 @@ def fit_rules(x: np.ndarray, y: np.ndarray, penalty: float = 0.002, steps: int =
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return stored(rows.mapInPandas(_measure, ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)])), "text-statistics")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gamelake.session import scratch_path
 
@@ -17,3 +17,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python workers in batches of ``rows``, unless the session sets a number of its own.
+
+    Spark's default of 10,000 rows suits numbers; that many texts take hundreds
+    of megabytes on both sides of the exchange.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, str(rows))
