@@ -52,13 +52,13 @@ def game_mode(mode: Column | str, queue: Column | str) -> Column:
 def local_wall_time(epoch_ms: Column | str, tz: str | Column = "UTC") -> Column:
     """Epoch milliseconds as a ``TIMESTAMP_NTZ`` wall-clock time in ``tz``.
 
-    Milliseconds are kept and daylight saving applies.  The instant is cast to
-    the session's wall time and then moved explicitly from the session zone,
-    so the result does not depend on the session setting.
+    Milliseconds are kept and daylight saving applies.  They are added to a
+    fixed UTC wall time, so the session's zone plays no part.
     """
     target = tz if isinstance(tz, Column) else F.lit(tz)
-    session_wall = F.timestamp_millis(_col(epoch_ms)).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), target, session_wall)
+    seconds = (_col(epoch_ms).cast("decimal(18,3)") / 1000).cast("decimal(18,6)")
+    utc_wall = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.convert_timezone(F.lit("UTC"), target, utc_wall)
 
 
 def match_datetime(epoch_ms: Column | str) -> Column:

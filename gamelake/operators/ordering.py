@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelake.session import cut_lineage
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -32,7 +34,8 @@ def group_positions(
     """
     n = partitions or _partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
-    ranged = (
+    # Stored once: range bounds are sampled, so two evaluations could deal rows differently.
+    ranged = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
@@ -76,7 +79,8 @@ def running_agg(
     agg = F.max if how == "max" else F.sum
     n = partitions or _partitions(df)
     val = F.col(value) if isinstance(value, str) else value
-    ranged = (
+    # Stored once, for the same reason as in group_positions.
+    ranged = cut_lineage(
         df.withColumn("_val", val)
         .repartitionByRange(n, *[F.col(c) for c in [*group, *order]])
         .withColumn("_part", F.spark_partition_id())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelake.functions import rate, total_cs
+from gamelake.operators.components import connected_components
 from gamelake.operators.ordering import group_positions
 from gamelake.plans.reports import player_items, player_match_stats, player_matches
 from gamelake.session import scratch_path
@@ -102,7 +103,7 @@ def lane_contests(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _bradley_terry(champs: list[str], wins: dict, pairs: dict, tol: float = 1e-12, max_iter: int = 100):
+def _bradley_terry(champs: list[str], wins: dict, pairs: dict, tol: float = 1e-9, max_iter: int = 100):
     """Newton's method on ``theta = ln s`` for the Bradley-Terry likelihood.
 
     ``pairs[(i, j)]`` is the number of real contests between champions i and
@@ -132,8 +133,8 @@ def _bradley_terry(champs: list[str], wins: dict, pairs: dict, tol: float = 1e-1
         step = np.linalg.solve(hess, grad)
         theta = theta + step
         if np.max(np.abs(step)) < tol:
-            break
-    return theta
+            return theta
+    raise ArithmeticError(f"strength ratings did not converge in {max_iter} steps")
 
 
 def champion_strength_ratings(t: dict[str, DataFrame]) -> DataFrame:
@@ -214,30 +215,17 @@ def champion_elo_ratings(t: dict[str, DataFrame], k: float = 32.0, chunk_rows: i
 # ---------------------------------------------------------------- graph
 
 
-def player_teammate_components(parts: DataFrame, max_iter: int = 100) -> DataFrame:
+def player_teammate_components(parts: DataFrame) -> DataFrame:
     """Connected components of players linked by sharing a team in a match.
 
     Players and (match, team) groups form a bipartite graph, so a team of
-    five adds five edges rather than ten pairs.  Labels start as each
-    player's own id and repeatedly take the minimum over the player's teams
-    and the teams' members until nothing changes.
+    five adds five edges rather than ten pairs.  Team names start with ``~``,
+    which sorts after every player id, so a component is named by a player.
     """
-    members = parts.where(F.col("puuid").isNotNull()).select(
-        "puuid", F.concat_ws("#", "match_id", F.col("team_id").cast("string")).alias("team")
-    ).distinct()
-    members = _freeze(members, "cc-edges")
-    labels = members.select("puuid").distinct().select("puuid", F.col("puuid").alias("label"))
-    for _ in range(max_iter):
-        team_label = members.join(labels, "puuid").groupBy("team").agg(F.min("label").alias("tl"))
-        new = members.join(team_label, "team").groupBy("puuid").agg(F.min("tl").alias("nl"))
-        new = labels.join(new, "puuid", "left").select(
-            "puuid", F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label"), (F.col("nl") < F.col("label")).alias("_changed")
-        )
-        new = _freeze(new, "cc-labels")
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("puuid", "label")
-        if changed == 0:
-            break
+    team = F.concat_ws("#", F.lit("~"), "match_id", F.col("team_id").cast("string"))
+    edges = parts.where(F.col("puuid").isNotNull()).select(F.col("puuid").alias("a"), team.alias("b")).distinct()
+    found = connected_components(edges).where(~F.col("node").startswith("~"))
+    labels = _freeze(found.select(F.col("node").alias("puuid"), F.col("component").alias("label")), "cc-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("puuid", F.col("label").alias("component"), "component_size")
 
@@ -344,9 +332,10 @@ def win_probability_model(t: dict[str, DataFrame], split: str = "2026-03-01 00:0
 
     keep = ["match_id", "username", "datetime", "label", "features"]
     chosen = None
-    if train.count() >= 50:
-        ordered = group_positions(train.withColumn("_all", F.lit(0)), ["_all"], ["datetime", "match_id", "username"], "_seq")
-        n = ordered.agg(F.max("_seq")).first()[0]
+    ordered = group_positions(train.withColumn("_all", F.lit(0)), ["_all"], ["datetime", "match_id", "username"], "_seq")
+    n = ordered.agg(F.max("_seq")).first()[0] or 0
+    # One row to learn from and one to validate on is the least that can be split.
+    if n >= 2:
         fit_part = ordered.where(F.col("_seq") <= int(n * 0.8)).drop("_all", "_seq")
         val_part = ordered.where(F.col("_seq") > int(n * 0.8)).drop("_all", "_seq")
         fmodel = features.fit(fit_part)

@@ -121,8 +121,7 @@ class TableStore:
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
-        schema = TABLES[name]
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+        self.overwrite(name, self.spark.createDataFrame([], TABLES[name]))
 
     def publish_table(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name`` (replaced) and register it in the catalog."""

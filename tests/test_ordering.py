@@ -3,6 +3,9 @@
 import random
 
 import pandas as pd
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from gamelake.operators.ordering import group_positions, running_agg, running_max_before
 
@@ -55,3 +58,17 @@ def test_running_max_before_excludes_equal_keys(spark):
     df = spark.createDataFrame([(1, 10), (1, 50), (2, 5), (3, 7), (3, 1)], "k long, v long")
     got = sorted(tuple(r) for r in running_max_before(df, "k", "v", "m").collect())
     assert got == [(1, 10, None), (1, 50, None), (2, 5, 50), (3, 1, 50), (3, 7, 50)]
+
+
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_many_rows_keep_their_positions(spark, partitions):
+    """More rows than range sampling reads in full, with a column that only one branch needs."""
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("g"), F.col("id") % 50)).alias("g"),
+        F.xxhash64("id").alias("t"), "id", F.repeat(F.lit("x"), 40).alias("extra"),
+    )
+    plain = F.row_number().over(Window.partitionBy("g").orderBy("t", "id"))
+    got = group_positions(df, ["g"], ["t", "id"], "pos", partitions=partitions).withColumn("want", plain)
+    assert got.agg(F.count("extra"), F.count_if(F.col("pos") != F.col("want"))).first()[:] == (300_000, 0)
+    summed = running_agg(df.withColumn("one", F.lit(1)), ["g"], ["t", "id"], "one", "sum", "pos", partitions=partitions)
+    assert summed.withColumn("want", plain).agg(F.count("extra"), F.count_if(F.col("pos") != F.col("want"))).first()[:] == (300_000, 0)
