@@ -32,8 +32,10 @@ def with_documents(landed: DataFrame) -> DataFrame:
         F.explode(F.array(F.from_json(F.col("body"), DOCUMENT_SCHEMA, _JSON_OPTIONS))).alias("_doc"),
     )
     flagged = F.col("_doc").getField(CORRUPT_FIELD).isNotNull()
+    # The parser stops after the first value, so text behind the object shows only here.
+    closed = F.rtrim(F.col("body"), F.lit(" \t\r\n")).endswith("}")
     is_json = (
-        F.when(F.col("body").isNull(), F.lit(False))
+        F.when(F.col("body").isNull() | ~closed, F.lit(False))
         .when(flagged, F.json_object_keys("body").isNotNull())
         .otherwise(F.col("_doc").isNotNull())
     )

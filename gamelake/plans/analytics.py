@@ -79,8 +79,12 @@ def rune_win_rates(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def tracked_with_participants(t: dict[str, DataFrame], tracked: DataFrame, parts: DataFrame) -> DataFrame:
-    """player_info rows with their tracked participant's ``team_id`` and ``pos``."""
-    me = tracked.select("match_id", "username", F.col("pos").alias("my_pos"), F.col("puuid").alias("my_puuid"))
+    """player_info rows with their tracked participant's ``team_id`` and ``pos``.
+
+    Of tracked accounts with one name in a match, player_info holds the first in list order.
+    """
+    first = tracked.groupBy("match_id", "username").agg(F.min(F.struct("pos", "puuid")).alias("me"))
+    me = first.select("match_id", "username", F.col("me.pos").alias("my_pos"), F.col("me.puuid").alias("my_puuid"))
     mine = parts.select("match_id", F.col("pos").alias("my_pos"), F.col("team_id").alias("my_team"))
     return t["player_info"].join(me, ["match_id", "username"]).join(mine, ["match_id", "my_pos"])
 
