@@ -8,7 +8,7 @@ also run straight off a ``MatchLoad`` without a store.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -184,6 +184,43 @@ def incremental_load(load: MatchLoad, store: TableStore) -> DataFrame:
     return new_ids
 
 
+def rebuild(load: MatchLoad, store: TableStore) -> DataFrame:
+    """Empty the five tables and load everything anew: ``table_name, rows_deleted, rows_loaded``."""
+    store.create_tables()
+    held = {name: store.read(name).count() for name in TABLES}
+    for name in TABLES:
+        store.truncate(name)
+    backfill(load, store)
+    rows = [(name, held[name], store.read(name).count()) for name in TABLES]
+    return load.payloads.sparkSession.createDataFrame(rows, "table_name string, rows_deleted long, rows_loaded long")
+
+
+def add_players(load: MatchLoad, tracked_before: DataFrame, store: TableStore) -> DataFrame:
+    """Bring stored tables up to date after the roster grew.
+
+    ``load`` has the whole roster, ``tracked_before`` the accounts (``puuid``) that
+    the stored rows were built with.  Only matches with a newly tracked player are
+    built again.  Returns the ``player_info`` rows that are new: ``match_id,
+    username, player_champ, match_was_stored``.
+    """
+    added = load.tracked.join(tracked_before, "puuid", "left_anti")
+    seats = load.parsed.select("match_id", F.explode("info.participants.puuid").alias("puuid"))
+    changed = cut_lineage(seats.join(added, "puuid", "left_semi").select("match_id").distinct())
+    part = replace(
+        load,
+        payloads=load.payloads.join(changed, "match_id", "left_semi"),
+        parsed_rows=load.parsed.join(changed, "match_id", "left_semi"),
+    )
+    players = cut_lineage(store.read("player_info").select("match_id", "username"))
+    matches = cut_lineage(store.read("matches").select("match_id", F.lit(True).alias("stored")))
+    for name in TABLES:
+        kept = store.read(name).join(changed, "match_id", "left_anti")
+        # The table cannot be read while it is replaced.
+        store.overwrite(name, cut_lineage(kept.unionByName(part.table(name))))
+    new = store.read("player_info").join(players, ["match_id", "username"], "left_anti").join(matches, "match_id", "left")
+    return new.select("match_id", "username", "player_champ", F.coalesce("stored", F.lit(False)).alias("match_was_stored"))
+
+
 def default_store(spark: SparkSession, purpose: str) -> TableStore:
     """A new, empty store for one run of a job, its match tables bucketed by
     ``match_id`` into as many buckets as the session's shuffle partitions."""

@@ -27,6 +27,7 @@ _STYLE = T.StructType(
 PARTICIPANT_SCHEMA = T.StructType(
     [
         T.StructField("puuid", T.StringType()),
+        T.StructField("championId", T.LongType()),
         T.StructField("championName", T.StringType()),
         T.StructField("teamId", T.IntegerType()),
         T.StructField("lane", T.StringType()),
@@ -44,6 +45,14 @@ PARTICIPANT_SCHEMA = T.StructType(
     ]
 )
 
+TEAM_SCHEMA = T.StructType(
+    [
+        T.StructField("teamId", T.IntegerType()),
+        T.StructField("win", T.BooleanType()),
+        T.StructField("bans", T.ArrayType(T.StructType([T.StructField("championId", T.LongType())]))),
+    ]
+)
+
 INFO_SCHEMA = T.StructType(
     [
         T.StructField("gameCreation", T.LongType()),
@@ -52,6 +61,7 @@ INFO_SCHEMA = T.StructType(
         T.StructField("queueId", T.IntegerType()),
         T.StructField("gameVersion", T.StringType()),
         T.StructField("participants", T.ArrayType(PARTICIPANT_SCHEMA)),
+        T.StructField("teams", T.ArrayType(TEAM_SCHEMA)),
     ]
 )
 

@@ -16,6 +16,8 @@ LANDED_INPUTS = {
     "match_payloads": "one row per fetch of a match document (JSON body)",
     "accounts": "account lookups: puuid, game_name, tag_line",
     "roster": "players to track, names and tags as typed",
+    "match_timelines": "frames by minute and item purchases per match",
+    "team_objectives": "objectives taken by each team per match",
     "match_history": "match-id lists returned per player, newest first",
     "patch_versions": "version lists, newest first",
     "item_catalogs": "item catalog JSON per version",

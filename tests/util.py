@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-LANDED = ["match_payloads", "accounts", "roster", "match_history", "patch_versions", "item_catalogs", "rune_trees"]
+LANDED = ["match_payloads", "accounts", "roster", "match_history", "patch_versions", "item_catalogs", "rune_trees", "match_timelines", "team_objectives"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
