@@ -18,6 +18,22 @@ from gamelake.schemas import CORRUPT_FIELD, DOCUMENT_SCHEMA
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
+def _text(value: Column) -> Column:
+    """A JSON value if it is text; NULL for numbers, objects and other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _with_texts(info: Column) -> Column:
+    """``info`` with its text fields as strings."""
+    players = F.transform(
+        info["participants"],
+        lambda p: F.when(p.isNotNull(), p.withField("puuid", _text(p["puuid"])).withField("championName", _text(p["championName"])).withField("lane", _text(p["lane"]))),
+    )
+    return (
+        info.withField("gameMode", _text(info["gameMode"])).withField("gameVersion", _text(info["gameVersion"])).withField("participants", players)
+    )
+
+
 def with_documents(landed: DataFrame) -> DataFrame:
     """Landed rows with ``info``, ``is_json``, ``body_chars`` and ``body_hash``.
 
@@ -44,7 +60,7 @@ def with_documents(landed: DataFrame) -> DataFrame:
         F.length("body").cast("bigint").alias("body_chars"),
         F.xxhash64("body").alias("body_hash"),
         is_json.alias("is_json"),
-        F.when(is_json, F.col("_doc.info")).alias("info"),
+        F.when(is_json, _with_texts(F.col("_doc.info"))).alias("info"),
     )
 
 

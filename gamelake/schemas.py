@@ -24,13 +24,14 @@ _STYLE = T.StructType(
     ]
 )
 
+# Text fields are read as variants, which remember whether the JSON value was text.
 PARTICIPANT_SCHEMA = T.StructType(
     [
-        T.StructField("puuid", T.StringType()),
+        T.StructField("puuid", T.VariantType()),
         T.StructField("championId", T.LongType()),
-        T.StructField("championName", T.StringType()),
+        T.StructField("championName", T.VariantType()),
         T.StructField("teamId", T.IntegerType()),
-        T.StructField("lane", T.StringType()),
+        T.StructField("lane", T.VariantType()),
         T.StructField("win", T.BooleanType()),
         *[T.StructField(name, T.LongType()) for name in ITEM_FIELDS],
         T.StructField("kills", T.LongType()),
@@ -57,9 +58,9 @@ INFO_SCHEMA = T.StructType(
     [
         T.StructField("gameCreation", T.LongType()),
         T.StructField("gameDuration", T.LongType()),
-        T.StructField("gameMode", T.StringType()),
+        T.StructField("gameMode", T.VariantType()),
         T.StructField("queueId", T.IntegerType()),
-        T.StructField("gameVersion", T.StringType()),
+        T.StructField("gameVersion", T.VariantType()),
         T.StructField("participants", T.ArrayType(PARTICIPANT_SCHEMA)),
         T.StructField("teams", T.ArrayType(TEAM_SCHEMA)),
     ]

@@ -17,3 +17,14 @@ def test_two_tracked_accounts_with_one_name(spark):
     parts = spark.createDataFrame([("m", 2, 100), ("m", 6, 200)], "match_id string, pos int, team_id int")
     rows = tracked_with_participants({"player_info": info}, tracked, parts).collect()
     assert [(r.my_puuid, r.my_team) for r in rows] == [("p2", 100)]
+
+
+def test_text_fields_hold_only_text(spark):
+    body = '{"info": {"gameMode": %s, "gameVersion": %s, "gameDuration": 5, "participants": [{"lane": %s, "puuid": "p"}, null]}}'
+    rows = [(1, body % ('"5"', '"14.1"', '"TOP"')), (2, body % ("5", "14.1", "true")), (3, body % ('{"a": 1}', "null", "[1]"))]
+    found = with_documents(spark.createDataFrame(rows, "n int, body string")).select("n", "is_json", "info").collect()
+    assert all(r.is_json and r.info.gameDuration == 5 and r.info.participants[0].puuid == "p" for r in found)
+    assert all(r.info.participants[1] is None for r in found)
+    assert {r.n: (r.info.gameMode, r.info.gameVersion, r.info.participants[0].lane) for r in found} == {
+        1: ("5", "14.1", "TOP"), 2: (None, None, None), 3: (None, None, None)
+    }
