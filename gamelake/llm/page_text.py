@@ -6,7 +6,7 @@ other: what matches stays, what only some pages have becomes optional.  The
 result describes the host's pages, and each of its text slots has a place
 among the open elements.  Slots within menus, adverts, forms and the like are
 left out; of the others, those in the article make up the main text, or, on
-hosts without an article element, those whose text varies between pages.
+pages without an article element, those whose text varies between pages.
 
 Streams are merged within each task first, so a host costs a merge one wrapper
 for each task, however many pages it has.
@@ -152,8 +152,11 @@ def slots(wrapper: list) -> set[str]:
     return found
 
 
-def main_slots(wrapper: list, varying: set[str]) -> list[str]:
-    """The slots that hold main text; ``varying`` are those with different texts on different pages."""
+def main_slots(wrapper: list, varying: set[str]) -> list[list[str]]:
+    """The slots that hold main text, best first: a page's text is in the first group that it fills.
+
+    ``varying`` are the slots with different texts on different pages.
+    """
     inside = []
     for place in slots(wrapper):
         elements = place.split(">") if place else []
@@ -163,10 +166,9 @@ def main_slots(wrapper: list, varying: set[str]) -> list[str]:
         head = "header" in names and not ("article" in names and names.index("article") < names.index("header"))
         if not (head or OUTSIDE.intersection(names) or any(OUTSIDE_NAMES.search(e.partition(" ")[2]) for e in elements)):
             inside.append((place, "article" in names, article, any(ARTICLE_NAMES.search(e.partition(" ")[2]) for e in elements)))
-    for rank in (1, 2, 3):
-        if chosen := [i[0] for i in inside if i[rank]]:
-            return sorted(chosen)
-    return sorted(i[0] for i in inside if i[0] in varying) or sorted(i[0] for i in inside)
+    groups = [sorted(i[0] for i in inside if i[rank]) for rank in (1, 2, 3)]
+    groups.append(sorted(i[0] for i in inside if i[0] in varying) or sorted(i[0] for i in inside))
+    return [g for g in groups if g]
 
 
 def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,11 +229,13 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def _extract(pages: pd.Series, places: pd.Series) -> pd.Series:
-    chosen = {p: frozenset(json.loads(p)) for p in places.dropna().unique()}
-    return pd.Series([
-        "\n".join(text for place, text in blocks(page or "") if text and place in chosen.get(own, ()))
-        for page, own in zip(pages, places)
-    ], dtype=object)
+    chosen = {p: [frozenset(g) for g in json.loads(p)] for p in places.dropna().unique()}
+
+    def main_text(page: str, groups: list[frozenset[str]]) -> str:
+        found = [(place, text) for place, text in blocks(page) if text]
+        return next(filter(None, ("\n".join(text for place, text in found if place in g) for g in groups)), "")
+
+    return pd.Series([main_text(page or "", chosen.get(own, [])) for page, own in zip(pages, places)], dtype=object)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
