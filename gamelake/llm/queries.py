@@ -12,9 +12,11 @@ from gamelake.llm.neighbours import nearest_neighbours
 from gamelake.llm.packing import pack
 from gamelake.llm.page_text import extract_text
 from gamelake.llm.personal_data import KINDS, find_personal_data
+from gamelake.llm.phrases import mine_phrases
 from gamelake.llm.quality import score_quality
 from gamelake.llm.suffix_tree import score_texts
 from gamelake.llm.tokenizer_files import BYTE_BPE, WORD_BPE, tokenizer_path
+from gamelake.llm.toxicity import score_toxicity
 from gamelake.llm.url_templates import judge_urls
 
 
@@ -108,3 +110,15 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 10) == 0
     scored = score_texts(_table(spark, source_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity score of every document; a fifth of the labels is held out."""
+    labels = _table(spark, source_dir, "labels").where(_fold("doc_id", 5) != 0)
+    scored = score_toxicity(_table(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "language")
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return mine_phrases(_table(spark, source_dir, "documents"))
