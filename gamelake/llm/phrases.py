@@ -7,18 +7,18 @@ phrase then follows from the graph: what flows out of a node, plus the tails tha
 end there.  Paths are compacted where all (or a given share) of a node's flow
 passes through one edge: the shorter phrase is absorbed by the longer one.
 
-Most edges of a corpus occur once and can't belong to a frequent phrase.  A first
-reading counts words and word pairs in a table of fixed size, addressed by hash.
-A slot counts too much where entries share it and never too little, so an edge may
-end early at a pair whose slot stays below the least count, and all counts of
-frequent phrases stay exact.  The larger the corpus, the fewer pairs it rules out;
-``slot_bits`` trades memory for that.
+Most edges of a corpus occur once and can't belong to a frequent phrase.  Two first
+readings count words and word pairs, and then longer phrases of frequent pairs, in
+tables of fixed size that are addressed by hash.  A slot counts too much where
+entries share it and never too little, so an edge may end early where its slot stays
+below the least count, and all counts of frequent phrases stay exact.  The larger the
+corpus, the fewer phrases the tables rule out; ``slot_bits`` trades memory for that.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +54,16 @@ class _Words:
         self.linked = np.zeros(len(self.starts), dtype=bool)
         self.linked[:-1] = marks[self.ends[:-1] - 1] == marks[self.starts[1:]]
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word and the next."""
-        return self.joint(self.hashes, 1)
-
-    def joint(self, hashes: np.ndarray, ahead: int) -> np.ndarray:
-        """``hashes`` extended by the word that many places ahead."""
-        return mix(hashes * np.uint64(0x9E3779B97F4A7C15) + np.roll(self.hashes, -ahead))
+    def longest_from(self, longest: int, passes: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The size and hash of the longest phrase from each word on, grown while ``passes(size, hashes)`` holds."""
+        size, code, at = np.ones(len(self.hashes), dtype=np.int64), self.hashes.copy(), np.arange(len(self.hashes))
+        for k in range(2, longest + 1):
+            at = at[self.linked[at + k - 2]]
+            grown = mix(code[at] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + k - 1])
+            kept = passes(k, grown)
+            at = at[kept]
+            size[at], code[at] = k, grown[kept]
+        return size, code
 
     def phrases(self, at: np.ndarray, size: np.ndarray) -> list[bytes]:
         """The ``size`` words from each of ``at`` on, joined by single spaces."""
@@ -79,18 +82,42 @@ def _read(batch: pa.RecordBatch) -> Iterator[tuple[list[str], _Words]]:
         yield own, _Words(raw, own)
 
 
-def _slot_counter(bits: int):
+def _frequent(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the slots of some hashes reach the least count; ``table`` has one bit a slot."""
+    bits = (8 * len(table)).bit_length() - 1
+    slot = hashes >> np.uint64(64 - bits)
+    return (table[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def _link_frequent(words: _Words, table: np.ndarray) -> None:
+    """Cut pieces between two words that can't be a frequent pair."""
+    size, _ = words.longest_from(2, lambda _, pairs: _frequent(table, pairs))
+    words.linked = size == 2
+
+
+def _slot_counter(bits: int, longest: int, pairs=None):
+    """Count words and pairs or, where frequent ``pairs`` are known, the longer phrases made of them."""
     shift = np.uint64(64 - bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, dtype=np.uint32)
+
+        def count(size: int, hashes: np.ndarray) -> np.ndarray:
+            if size > 2 or not pairs:
+                np.add.at(counts, hashes >> shift, 1)
+            return np.ones(len(hashes), dtype=bool)
+
         for batch in batches:
             for _, words in _read(batch):
-                np.add.at(counts, words.hashes >> shift, 1)
-                np.add.at(counts, words.pairs()[words.linked] >> shift, 1)
+                if pairs:
+                    _link_frequent(words, np.frombuffer(pairs.value, dtype=np.uint8))
+                    words.longest_from(longest, count)
+                else:
+                    count(1, words.hashes)
+                    words.longest_from(2, count)
         parts = np.minimum(counts, _FULL).astype(np.uint8).reshape(-1, _PART)
         used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"part": pa.array(used, pa.int32()), "counts": [zlib.compress(parts[i].tobytes(), 1) for i in used]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array(used, pa.int32()), "counts": pa.array([zlib.compress(parts[i].tobytes(), 1) for i in used], pa.binary())})
 
     return run
 
@@ -108,25 +135,23 @@ def _slot_adder(least: int):
     return run
 
 
-def _edge_reader(longest: int, bits: int, frequent):
-    shift = np.uint64(64 - bits)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(frequent.value, dtype=np.uint8)
+def _frequent_slots(texts: DataFrame, counter, least: int, bits: int):
+    """What one reading finds frequent: a bit for each slot, on every executor (two megabytes for 24 bits, whatever the corpus)."""
+    slots = texts.mapInArrow(counter, "part int, counts binary").repartition("part")
+    table, width = np.zeros(1 << (bits - 3), dtype=np.uint8), _PART // 8
+    for part, frequent in slots.mapInArrow(_slot_adder(least), "part int, frequent binary").collect():
+        table[part * width : (part + 1) * width] = np.frombuffer(frequent, dtype=np.uint8)
+    return texts.sparkSession.sparkContext.broadcast(table.tobytes())
 
-        def may_be_frequent(hashes: np.ndarray) -> np.ndarray:
-            slot = hashes >> shift
-            return (table[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
+def _edge_reader(longest: int, pairs, longer):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short, long_ = (np.frombuffer(t.value, dtype=np.uint8) for t in (pairs, longer))
         for batch in batches:
             for langs, words in _read(batch):
-                goes_on = words.linked & may_be_frequent(words.pairs())
-                open_, size, code = goes_on.copy(), np.ones(len(goes_on), dtype=np.int64), words.hashes
-                for ahead in range(1, longest):
-                    code = np.where(open_, words.joint(code, ahead), code)
-                    size += open_
-                    open_ &= np.roll(goes_on, -ahead)
-                some = np.flatnonzero(may_be_frequent(words.hashes))
+                _link_frequent(words, short)
+                size, code = words.longest_from(longest, lambda k, hashes: _frequent(short if k == 2 else long_, hashes))
+                some = np.flatnonzero(_frequent(short, words.hashes))
                 _, first, n = np.unique(code[some], return_index=True, return_counts=True)
                 at = some[first]
                 own = pa.array(langs, pa.string())
@@ -149,17 +174,11 @@ def phrase_counts(texts: DataFrame, longest: int = 5, least: int = 100, slot_bit
 
     ``texts`` has ``lang`` and ``text``.  The row of size 0 counts all words of a language.
     """
-    spark = texts.sparkSession
-    use_small_batches(spark)
-    slots = texts.mapInArrow(_slot_counter(slot_bits), "part int, counts binary").repartition("part")
-    table = np.zeros(1 << (slot_bits - 3), dtype=np.uint8)
-    width = _PART // 8
-    # One bit a slot: two megabytes for 24 bits, whatever the corpus.
-    for part, frequent in slots.mapInArrow(_slot_adder(least), "part int, frequent binary").collect():
-        table[part * width : (part + 1) * width] = np.frombuffer(frequent, dtype=np.uint8)
-    shared = spark.sparkContext.broadcast(table.tobytes())
+    use_small_batches(texts.sparkSession)
+    pairs = _frequent_slots(texts, _slot_counter(slot_bits, longest), least, slot_bits)
+    longer = _frequent_slots(texts, _slot_counter(slot_bits, longest, pairs), least, slot_bits)
     edges = (
-        texts.mapInArrow(_edge_reader(longest, slot_bits, shared), "lang string, phrase string, size int, n long")
+        texts.mapInArrow(_edge_reader(longest, pairs, longer), "lang string, phrase string, size int, n long")
         .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
     )
     # A node's count is the flow of the edges that begin with it, tails included.
