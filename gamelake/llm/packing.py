@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -69,7 +70,8 @@ class WordIds:
         joint, other = [], []
         for word in words:
             letters = word.rstrip(punctuation)
-            if letters.isalpha() or not letters:
+            # The tokenizer normalises first, which splits some letters into a letter and a mark.
+            if not letters or normalize("NFC", letters).lower().isalpha():
                 joint.append((word, letters.lower() if letters.isascii() else letters, word[len(letters) :]))
             else:
                 other.append(word)

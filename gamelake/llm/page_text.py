@@ -4,9 +4,15 @@ A page is a stream of structural tags and text slots.  Neighbouring repeats in i
 become one repeated group.  Streams of the same host are aligned one after the
 other: what matches stays, what only some pages have becomes optional.  The
 result describes the host's pages, and each of its text slots has a place
-among the open elements.  Slots within menus, adverts, forms and the like are
-left out; of the others, those in the article make up the main text, or, on
-pages without an article element, those whose text varies between pages.
+among the open elements, and either one text on all pages or text that varies.
+Slots within menus, adverts, forms and the like are left out; of the others, those
+in the article make up the main text, or, on pages without an article element,
+those whose text varies between pages.
+
+Class names are hints about the element that bears them, not about the page: they
+don't count on the body, on elements around an article, or on ones that hold the
+whole page.  Within an article, names of page furniture count only for text that
+recurs on other pages.
 
 Streams are merged within each task first, so a host costs a merge one wrapper
 for each task, however many pages it has.
@@ -17,9 +23,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import md5
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,11 +48,14 @@ BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcapt
 _RAW = "script|style|textarea|iframe|svg|object|xmp|noembed|noframes"
 #: Elements and words in class, id or role that mark what is not main text.
 OUTSIDE = frozenset("head title nav footer aside form select button noscript template menu search dialog".split())
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\W_])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"header|masthead|footer|comments?|replies|respond|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"related|recommended|share|sharing|social|widget|login|signup|search|pagination|toolbar)(?:$|[\W_])"
+#: Text beside the article that differs from page to page, and furniture that most pages of a host share.
+BESIDE = "ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|replies|respond|disqus|related|recommended|share|sharing|social"
+FURNITURE = (
+    "banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|cookies?|consent|notice|popup|modal|newsletter|"
+    "subscribe|widget|login|signup|search|pagination|toolbar"
 )
+BESIDE_NAMES = re.compile(rf"(?:^|[\W_])(?<!no-)(?:{BESIDE})(?:$|[\W_])")
+OUTSIDE_NAMES = re.compile(rf"(?:^|[\W_])(?<!no-)(?:{BESIDE}|{FURNITURE})(?:$|[\W_])")
 ARTICLE_NAMES = re.compile(r"(?:^|[\W_])(?:article|articlebody|main|post|entry|story)(?:$|[\W_])")
 
 _MARKUP = re.compile(
@@ -56,20 +66,17 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """``(place, text)`` of each text block, and ``(tag, "")`` for each structural tag, in page order.
-
-    A place lists the open containers with their class, id and role.
-    """
-    open_elements: list[str] = []
+def _tokens(page: str) -> Iterator[tuple[str, str, list]]:
+    """``(tag, text, open elements)``: structural tags without text, and text blocks without tag, in page order."""
+    open_elements: list[list[str]] = []
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> Iterator[tuple[str, str, list]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield ">".join(open_elements), joined
+            yield "", joined, list(open_elements)
 
     for m in _MARKUP.finditer(page):
         text.append(page[at : m.start()])
@@ -79,25 +86,51 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             text.append(" ")
         elif name in BLOCKS:
             yield from flush()
-            yield f"<{m['end']}{name}>", ""
+            yield f"<{m['end']}{name}>", "", open_elements
         elif name in CONTAINERS:
             yield from flush()
-            yield f"<{m['end']}{name}>", ""
+            yield f"<{m['end']}{name}>", "", open_elements
             if not m["end"]:
                 named = " ".join(filter(None, (v for g in _NAMED.findall(m["rest"]) for v in g))).lower()
-                open_elements.append(f"{name} {named}".strip().replace(">", " "))
+                open_elements.append([name, named.replace(">", " ")])
             else:
                 for i in range(len(open_elements) - 1, -1, -1):
-                    if open_elements[i].split(" ", 1)[0] == name:
+                    if open_elements[i][0] == name:
                         del open_elements[i:]
                         break
     text.append(page[at:])
     yield from flush()
 
 
-def stream(found: list[tuple[str, str]]) -> list:
+def blocks(page: str) -> Iterator[tuple[str, str, int]]:
+    """``(place, text, article)`` of each text block, and ``(tag, "", 0)`` for each structural tag, in page order.
+
+    A place lists the open containers with their class, id and role; those around
+    an article or around all text of the page are plain ``div``.  ``article``
+    numbers the outermost article elements from 1.
+    """
+    found = list(_tokens(page))
+    paths = [path for _, text, path in found if text and not any(name == "head" for name, _ in path)]
+    # Elements are told apart by identity: one list object for each.
+    held = Counter(id(element) for path in paths for element in path)
+    around = {key for key, n in held.items() if n == len(paths)}
+    for path in paths:
+        inner = next((i for i, (name, _) in enumerate(path) if name == "article"), None)
+        inner = next((i for i, (name, _) in enumerate(path) if name == "main"), 0) if inner is None else inner
+        around.update(map(id, path[:inner]))
+    articles: dict[int, int] = {}
+    for tag, text, path in found:
+        if not text:
+            yield tag, "", 0
+            continue
+        article = next((id(e) for e in path if e[0] == "article"), None)
+        place = ("div" if id(e) in around and e[0] not in ("article", "main") else " ".join(e).strip() for e in path)
+        yield ">".join(place), text, articles.setdefault(article, len(articles) + 1) if article else 0
+
+
+def stream(found: list[tuple[str, str, int]]) -> list:
     """The page's tokens: tags, and slots with their places; neighbouring repeats are folded."""
-    return fold([f"{SLOT}{place}" if text else place for place, text in found if text or not place.startswith("</")])
+    return fold([f"{SLOT}{place}" if text else place for place, text, _ in found if text or not place.startswith("</")])
 
 
 def fold(tokens: list, longest: int = 6) -> list:
@@ -152,25 +185,38 @@ def slots(wrapper: list) -> set[str]:
     return found
 
 
-def main_slots(wrapper: list, varying: set[str]) -> list[list[str]]:
+def main_slots(wrapper: list, varying: set[str], fixed: set[str]) -> list[list[str]]:
     """The slots that hold main text, best first: a page's text is in the first group that it fills.
 
-    ``varying`` are the slots with different texts on different pages.
+    ``varying`` are the slots with different texts on different pages, ``fixed``
+    those with one text on several pages.
     """
     inside = []
     for place in slots(wrapper):
         elements = place.split(">") if place else []
         names = [e.split(" ", 1)[0] for e in elements]
-        article = any(n in ("article", "main") for n in names)
+        article = "article" in names
         # A header within the article holds its title.
-        head = "header" in names and not ("article" in names and names.index("article") < names.index("header"))
-        if not (head or OUTSIDE.intersection(names) or any(OUTSIDE_NAMES.search(e.partition(" ")[2]) for e in elements)):
-            inside.append((place, "article" in names, article, any(ARTICLE_NAMES.search(e.partition(" ")[2]) for e in elements)))
+        head = "header" in names and not (article and names.index("article") < names.index("header"))
+        outside = BESIDE_NAMES if article and place not in fixed else OUTSIDE_NAMES
+        if not (head or OUTSIDE.intersection(names) or any(outside.search(e.partition(" ")[2]) for e in elements)):
+            inside.append((place, article, article or "main" in names, any(ARTICLE_NAMES.search(e.partition(" ")[2]) for e in elements)))
     groups = [sorted(i[0] for i in inside if i[rank]) for rank in (1, 2, 3)]
     groups.append(sorted(i[0] for i in inside if i[0] in varying) or sorted(i[0] for i in inside))
     return [g for g in groups if g]
 
 
+def _note(texts: dict[str, str | None], place: str, text: str | None) -> None:
+    """Remember a slot's text: its digest, ``=`` and the digest once several pages have it, ``None`` once it varies."""
+    known = texts.setdefault(place, "")
+    if known == "":
+        texts[place] = text
+    elif known is None or text is None or known.strip("=") != text.strip("="):
+        texts[place] = None
+    else:
+        texts[place] = "=" + known.strip("=")
+
+
 def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One wrapper for each host of a task, with a text of each slot to see which vary."""
     wrappers: dict[str, list] = {}
@@ -184,9 +230,12 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, page in zip(batch["host"], batch["page"]):
             found = list(blocks(page or ""))
-            for place, text in found:
-                if text and texts[host].setdefault(place, text[:200]) != text[:200]:
-                    texts[host][place] = None
+            own_texts = defaultdict(md5)
+            for place, text, _ in found:
+                if text:
+                    own_texts[place].update(text.encode("utf-8", "replace") + b"\n")
+            for place, digest in own_texts.items():
+                _note(texts[host], place, digest.hexdigest())
             tokens = stream(found)
             if (name := json.dumps(tokens)) not in known[host]:
                 known[host].add(name)
@@ -203,8 +252,7 @@ def _merge(parts: pd.DataFrame) -> tuple[list, dict]:
     for own, seen in sorted(zip(parts["wrapper"], parts["texts"])):
         wrapper = json.loads(own) if wrapper is None else align(wrapper, json.loads(own))
         for place, text in json.loads(seen).items():
-            if texts.setdefault(place, text) != text:
-                texts[place] = None
+            _note(texts, place, text)
     return wrapper or [], texts
 
 
@@ -215,7 +263,8 @@ def _merge_some(parts: pd.DataFrame) -> pd.DataFrame:
 
 def _finish(parts: pd.DataFrame) -> pd.DataFrame:
     wrapper, texts = _merge(parts)
-    chosen = main_slots(wrapper, {place for place, text in texts.items() if text is None})
+    varying = {place for place, text in texts.items() if text is None}
+    chosen = main_slots(wrapper, varying, {place for place, text in texts.items() if text and text[0] == "="})
     return pd.DataFrame({"wrapper_host": parts["host"].iloc[:1], "places": json.dumps(chosen)})
 
 
@@ -232,8 +281,14 @@ def _extract(pages: pd.Series, places: pd.Series) -> pd.Series:
     chosen = {p: [frozenset(g) for g in json.loads(p)] for p in places.dropna().unique()}
 
     def main_text(page: str, groups: list[frozenset[str]]) -> str:
-        found = [(place, text) for place, text in blocks(page) if text]
-        return next(filter(None, ("\n".join(text for place, text in found if place in g) for g in groups)), "")
+        found = [block for block in blocks(page) if block[1]]
+        own = next(filter(None, ([b for b in found if b[0] in g] for g in groups)), [])
+        # Further articles are teasers; the longest one is the page's own.
+        sizes = Counter()
+        for _, text, article in own:
+            sizes[article] += len(text)
+        longest = max(sizes, key=sizes.get, default=0)
+        return "\n".join(text for _, text, article in own if article == longest)
 
     return pd.Series([main_text(page or "", chosen.get(own, [])) for page, own in zip(pages, places)], dtype=object)
 
