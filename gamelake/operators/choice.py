@@ -85,9 +85,9 @@ def choose_payloads(landed: DataFrame, tracked: DataFrame, parsed: DataFrame | N
     ``match_id, status, reason, landed_rows, failed_rows, chosen, first``
 
     where ``chosen`` (NULL unless loaded) holds ``fetched_at, requested_for,
-    body_chars, info, tracked`` (``tracked``: every tracked participant of the
+    body_chars, body_hash, info, tracked`` (``tracked``: every tracked participant of the
     chosen body as ``pos, puuid, username``, sorted by ``pos``) and ``first``
-    holds ``reason, fetched_at, requested_for, body_chars`` of the
+    holds ``reason, fetched_at, requested_for, body_chars, body_hash`` of the
     earliest-fetched candidate.
     """
     rows = parsed if parsed is not None else with_documents(landed)
@@ -129,7 +129,7 @@ def choose_payloads(landed: DataFrame, tracked: DataFrame, parsed: DataFrame | N
     mine = F.array_sort(F.filter(F.coalesce("tracked_all", F.array()), same_row))
     tie_rank = F.coalesce(F.get(F.filter(F.coalesce("ties_all", F.array()), same_row), 0).getField("tie_rank"), F.lit(0))
     joined = joined.select(
-        "match_id", "fetched_at", "requested_for", "http_status", "body_chars", "candidate", "info",
+        "match_id", "fetched_at", "requested_for", "http_status", "body_chars", "body_hash", "candidate", "info",
         F.transform(mine, lambda t: F.struct(t["pos"].alias("pos"), t["puuid"].alias("puuid"), t["username"].alias("username"))).alias("tracked"),
         F.forall(mine, lambda t: t["complete"]).alias("tracked_complete"),
         tie_rank.alias("tie_rank"),
@@ -151,11 +151,11 @@ def choose_payloads(landed: DataFrame, tracked: DataFrame, parsed: DataFrame | N
         F.count_if(F.col("http_status") != 200).alias("failed_rows"),
         F.max(F.col("candidate").cast("int")).alias("has_candidate"),
         F.min_by(
-            F.struct("fetched_at", "requested_for", "body_chars", "info", "tracked"),
+            F.struct("fetched_at", "requested_for", "body_chars", "body_hash", "info", "tracked"),
             F.when(valid, order),
         ).alias("chosen"),
         F.min_by(
-            F.struct("reason", "fetched_at", "requested_for", "body_chars"),
+            F.struct("reason", "fetched_at", "requested_for", "body_chars", "body_hash"),
             F.when(F.col("candidate"), order),
         ).alias("first"),
     )

@@ -1,11 +1,9 @@
 """Parsing landed match documents.
 
 A body is parsed once, against :data:`gamelake.schemas.DOCUMENT_SCHEMA`, into a
-narrow typed struct.  ``from_json`` flags a body it cannot fully convert in
-the corrupt-record field; that happens for broken JSON and for a field of
-another JSON type.  Only for flagged rows is the body tokenized a second time
-(``json_object_keys``) to tell the two apart, so a well-formed body is read
-exactly once.
+narrow typed struct.  That parser accepts a field of another JSON type, and
+text or further objects behind the first one.  So the body is also tokenized,
+which builds no values, to see that it is one JSON object and nothing else.
 """
 
 from __future__ import annotations
@@ -47,13 +45,13 @@ def with_documents(landed: DataFrame) -> DataFrame:
         "*",
         F.explode(F.array(F.from_json(F.col("body"), DOCUMENT_SCHEMA, _JSON_OPTIONS))).alias("_doc"),
     )
-    flagged = F.col("_doc").getField(CORRUPT_FIELD).isNotNull()
-    # The parser stops after the first value, so text behind the object shows only here.
-    closed = F.rtrim(F.col("body"), F.lit(" \t\r\n")).endswith("}")
-    is_json = (
-        F.when(F.col("body").isNull() | ~closed, F.lit(False))
-        .when(flagged, F.json_object_keys("body").isNotNull())
-        .otherwise(F.col("_doc").isNotNull())
+    # The parser stops after the first value and forgives some errors.  Put in
+    # brackets, the body must be a list of exactly one value.
+    is_json = F.coalesce(
+        F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
+        & (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+        & F.col("_doc").isNotNull(),
+        F.lit(False),
     )
     return parsed.select(
         *[c for c in landed.columns if c != "body"],

@@ -10,10 +10,13 @@ from gamelake.functions import local_wall_time
 from gamelake.operators.choice import STATUSES, body_tie_ranks, is_candidate
 from gamelake.operators.documents import with_documents
 from gamelake.operators.ordering import running_max_before
-from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, backfill, default_store, high_water_mark, new_matches_since
+from gamelake.plans.load import (
+    LOADED_TABLES_SQL, QUARANTINE, MatchLoad, backfill, default_store, high_water_mark, new_matches_since, rejected_matches,
+)
 from gamelake.sources import catalogs
 from gamelake.sources.landed import Landed
 from gamelake.sources.roster import resolve_roster as resolve_roster_frame
+from gamelake.sources.store import TableStore, models_store
 
 
 def parse_match_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,15 +72,10 @@ def backfill_match_tables(spark: SparkSession, source_dir: str, store=None) -> D
     return backfill(load, store)
 
 
-def quarantine_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined matches with the reason and the landed row that gave it."""
+def quarantine_payloads(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Quarantined matches with the reason and the landed row that gave it, stored as table ``quarantine``."""
     choice = MatchLoad.from_landed(spark, source_dir).choice
-    return choice.where(F.col("status") == "quarantined").select(
-        "match_id", "reason",
-        F.col("first.fetched_at").alias("fetched_at"),
-        F.col("first.requested_for").alias("requested_for"),
-        F.col("first.body_chars").alias("body_chars"),
-    )
+    return (store or models_store(spark)).publish_table(QUARANTINE, rejected_matches(choice))
 
 
 def load_summary_frame(choice: DataFrame) -> DataFrame:

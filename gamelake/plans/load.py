@@ -38,6 +38,10 @@ CHAMP_STATS_SQL = LOADED_TABLES_SQL + "SELECT * FROM champ_stats"
 HIGH_WATER_MARK_SQL = LOADED_TABLES_SQL + "SELECT max(datetime) AS mark, count(*) AS matches FROM matches"
 
 
+#: Table of rejected matches, beside the five match tables.
+QUARANTINE = "quarantine"
+
+
 @dataclass
 class MatchLoad:
     """One load of landed payloads (any subset of ``match_payloads`` rows)."""
@@ -142,6 +146,26 @@ def write_tables(store: TableStore, tables: dict[str, DataFrame]) -> None:
         store.append_new(name, tables[name])
 
 
+def rejected_matches(decided: DataFrame) -> DataFrame:
+    """Quarantined matches with the reason and the landed row that gave it."""
+    first = [F.col(f"first.{c}").alias(c) for c in ("fetched_at", "requested_for", "body_chars")]
+    return decided.where(F.col("status") == "quarantined").select("match_id", "reason", *first)
+
+
+def write_quarantine(store: TableStore, decided: DataFrame) -> None:
+    """Bring table ``quarantine`` up to date with a load: one row for each rejected match that is not stored.
+
+    A match leaves it once a load stores the match.  Of several loads that reject
+    a match, the earliest-fetched body gives the reason.
+    """
+    rejected = rejected_matches(decided)
+    if store.exists(QUARANTINE):
+        both = store.read(QUARANTINE).withColumn("known", F.lit(True)).unionByName(rejected.withColumn("known", F.lit(False)))
+        row = F.struct(*rejected.columns[1:])
+        rejected = both.groupBy("match_id").agg(F.min_by(row, F.struct("fetched_at", "known")).alias("row")).select("match_id", "row.*")
+    store.overwrite(QUARANTINE, rejected.join(store.read("matches").select("match_id"), "match_id", "left_anti"))
+
+
 def backfill(load: MatchLoad, store: TableStore) -> DataFrame:
     """Load every landed match into ``store`` once; return per-match outcomes.
 
@@ -149,6 +173,7 @@ def backfill(load: MatchLoad, store: TableStore) -> DataFrame:
     declared key it does not hold yet.
     """
     write_tables(store, load.tables())
+    write_quarantine(store, load.choice)
     return load.outcomes
 
 
@@ -181,6 +206,7 @@ def incremental_load(load: MatchLoad, store: TableStore) -> DataFrame:
     new_ids = load.payloads.sparkSession.read.parquet(target)
     keep = new_ids.select("match_id")
     write_tables(store, {name: df.join(keep, "match_id", "left_semi") for name, df in load.tables().items()})
+    write_quarantine(store, load.choice)
     return new_ids
 
 
@@ -215,8 +241,7 @@ def add_players(load: MatchLoad, tracked_before: DataFrame, store: TableStore) -
     matches = cut_lineage(store.read("matches").select("match_id", F.lit(True).alias("stored")))
     for name in TABLES:
         kept = store.read(name).join(changed, "match_id", "left_anti")
-        # The table cannot be read while it is replaced.
-        store.overwrite(name, cut_lineage(kept.unionByName(part.table(name))))
+        store.overwrite(name, kept.unionByName(part.table(name)))
     new = store.read("player_info").join(players, ["match_id", "username"], "left_anti").join(matches, "match_id", "left")
     return new.select("match_id", "username", "player_champ", F.coalesce("stored", F.lit(False)).alias("match_was_stored"))
 

@@ -15,9 +15,8 @@ from gamelake.functions import build_label, cs_per_min, time_label
 from gamelake.operators.item_slots import best_items, item_slot_rates, rank_items, top_items
 from gamelake.operators.ordering import group_positions
 from gamelake.operators.rates import win_rate_pct
-from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, default_store
-from gamelake.session import scratch_path
-from gamelake.sources.store import TableStore
+from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad
+from gamelake.sources.store import TableStore, models_store
 
 _SLOT_ROWS_SQL = """,
 player_item_rows AS (
@@ -278,7 +277,7 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def champ_winrates_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and store ``champ_winrates`` (replaced on each run)."""
     t = _tables(spark, source_dir)
-    store = store or default_store(spark, "champ-winrates")
+    store = store or models_store(spark)
     return store.publish_table("champ_winrates", champ_winrates(t["player_info"], t["matches"]))
 
 
@@ -291,7 +290,7 @@ def player_match_stats_job(spark: SparkSession, source_dir: str, store: TableSto
 def refresh_stats_models(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild both stats models; one row per model with its kind and row count."""
     t = _tables(spark, source_dir)
-    store = store or default_store(spark, "stats-models")
+    store = store or models_store(spark)
     table = store.publish_table("champ_winrates", champ_winrates(t["player_info"], t["matches"]))
     view = store.publish_view("player_match_stats", player_match_stats(t))
     counts = [("champ_winrates", "table", table.count()), ("player_match_stats", "view", view.count())]
@@ -338,11 +337,10 @@ def opponent_choices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return opponent_choices(t["player_info"], t["items"])
 
 
-def wide_match_export_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write the wide export to a new folder (or ``target``) and read it back."""
-    target = target or scratch_path(spark, "wide-export")
-    wide_match_export(_tables(spark, source_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def wide_match_export_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Export the wide rows as table ``wide_match_export``, in place of the last export."""
+    store = store or models_store(spark)
+    return store.publish_table("wide_match_export", wide_match_export(_tables(spark, source_dir)))
 
 
 def compat_items_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from gamelake.operators import normalize
 from gamelake.operators.rates import rate, win_counts
 from gamelake.plans.load import LOADED_TABLES_SQL, MatchLoad, backfill, default_store
 from gamelake.schemas import ITEM_FIELDS
-from gamelake.session import cut_lineage
 from gamelake.sources.landed import read_landed
 from gamelake.sources.store import TableStore
 
@@ -171,7 +170,7 @@ def with_purchase_times(items: DataFrame, times: DataFrame) -> DataFrame:
 def fill_purchase_times(store: TableStore, times: DataFrame) -> DataFrame:
     """Fill the purchase-time columns of the stored ``items``; other columns stay."""
     # The table cannot be read while it is replaced.
-    store.overwrite("items", cut_lineage(with_purchase_times(store.read("items"), times)))
+    store.overwrite("items", with_purchase_times(store.read("items"), times))
     return store.read("items").select(*times.columns)
 
 

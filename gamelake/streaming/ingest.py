@@ -1,49 +1,49 @@
 """Structured Streaming loads of landed match payloads.
 
-A landed-payload stream is processed with ``foreachBatch``:
-
-1. the micro-batch is appended to a *landed log* inside the store (one
-   folder per batch id, written once: a replayed batch after a restart finds
-   its folder complete and skips it, so nothing is stored twice).  The log
-   is partitioned by a hash bucket of ``match_id``;
-   Next to it, the batch's parsed documents are logged the same way, so
-   no body is parsed twice;
-2. the matches named in the batch are re-decided over every landed row of
-   those matches (earliest valid body, whatever order the bodies came in),
-   reading only the parsed-log buckets those matches fall in (raw bodies
-   only when two different bodies share a fetch instant);
-3. newly loaded matches are appended to the five tables; a match whose
-   chosen body changed because an earlier-fetched valid body arrived late
-   has its rows replaced (the tables are rewritten through a staging copy;
-   this is rare, as it needs out-of-order landings);
-4. per-match outcomes are kept as a table, replaced for the batch's matches.
-
-Progress lives in the stream checkpoint, state in the store, so a stopped
-stream resumes where it left off with ``trigger(availableNow=True)``.
+A landed-payload stream is processed with ``foreachBatch``.  What earlier
+batches decided is kept in a *candidate log*: for each match and batch the
+earliest-fetched body and the earliest valid one, with their text, and how many
+rows landed.  Rows of several batches merge by taking the earliest again, so a
+match's state never needs the other bodies that landed for it:
+
+1. the batch is parsed and decided on its own, and its candidates are logged;
+2. they are merged with the earlier ones of the same matches, reading only
+   narrow columns of the log buckets those matches fall in (texts only where two
+   different bodies share a fetch instant);
+3. a match whose best body is in this batch gets its rows in the five tables from
+   it.  Where no match had rows before, they are appended, else each table is
+   replaced by a new version of itself.
+
+A batch can stop anywhere and be run again: its log folder is written anew, only
+earlier batches count as the state before it, tables take no key twice, and a
+replaced table changes in one step.  So a stopped stream resumes where it left
+off with ``trigger(availableNow=True)`` and ends as one load of everything.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.operators.documents import with_documents
-from gamelake.plans.load import MatchLoad
-from gamelake.schemas import OUTCOMES, TABLE_KEYS, TABLES
+from gamelake.operators.choice import body_tie_ranks
+from gamelake.plans.load import MatchLoad, write_quarantine
+from gamelake.session import cut_lineage
 from gamelake.sources.landed import landed_path
-from gamelake.sources.store import TableStore, _exists
+from gamelake.sources.store import TableStore, matching_paths
 
-LANDED_LOG = "_landed_log"
-PARSED_LOG = "_parsed_log"
-OUTCOME_TABLE = "load_outcomes"
+CANDIDATE_LOG = "_candidates"
 
-#: Hash buckets of ``match_id`` the landed log is partitioned by, so a batch
-#: re-reads only the buckets its own matches fall in.
-LOG_BUCKETS = 512
+#: Hash buckets of ``match_id`` the candidate log is partitioned by, so a batch
+#: reads only the buckets its own matches fall in.
+LOG_BUCKETS = 16
+
+CANDIDATES = (
+    "match_id string, landed_rows long, failed_rows long, fetched_at timestamp, requested_for string, http_status int,"
+    " body_chars long, body_hash long, reason string, body string, bucket int, batch long"
+)
 
 
 def match_bucket(col: str = "match_id"):
@@ -70,11 +70,55 @@ def read_landed_stream(spark: SparkSession, source_dir: str, name: str, max_file
     return reader.option("pathGlobFilter", os.path.basename(path)).load(source_dir)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this batch created."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def batch_candidates(choice: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The candidates that one batch adds to the log, in its columns but ``batch``.
+
+    One row for each match, and a second where the earliest body is not valid but
+    a later one is.  Counts are on the first.
+    """
+    key = ["fetched_at", "requested_for", "body_hash"]
+    first = F.struct(*[F.col(f"first.{c}").alias(c) for c in (*key, "body_chars", "reason")], F.lit(True).alias("counts"))
+    chosen = F.struct(*[F.col(f"chosen.{c}").alias(c) for c in (*key, "body_chars")], F.lit(None).cast("string").alias("reason"), F.lit(False).alias("counts"))
+    both = F.array_append(F.array(first), chosen)
+    rows = choice.select(
+        "match_id", "landed_rows", "failed_rows",
+        F.explode(F.when(F.col("first.reason").isNotNull() & F.col("chosen").isNotNull(), both).otherwise(F.array(first))).alias("c"),
+    ).select(
+        "match_id", *[F.when(F.col("c.counts"), F.col(c)).otherwise(0).alias(c) for c in ("landed_rows", "failed_rows")], "c.*"
+    ).drop("counts")
+    bodies = (
+        payloads.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+        .select("match_id", "fetched_at", "requested_for", F.xxhash64("body").alias("body_hash"), "body")
+        .join(rows.select("match_id", *key), ["match_id", *key], "left_semi")
+        .dropDuplicates(["match_id", *key])
+    )
+    return rows.join(bodies, ["match_id", *key], "left").withColumns(
+        {"http_status": F.when(F.col("body_hash").isNotNull(), 200), "bucket": match_bucket()}
+    )
+
+
+def merge_candidates(rows: DataFrame, before: int | None = None) -> DataFrame:
+    """One row per match from the candidates of all its batches.
+
+    ``match_id, status, reason, landed_rows, failed_rows, first, chosen, previous``:
+    ``chosen`` is the best body, ``previous`` the best one of batches before
+    ``before``.
+    """
+    ranked = rows.join(body_tie_ranks(rows, rows), ["match_id", "fetched_at", "body_hash"], "left")
+    order = F.struct("fetched_at", F.coalesce("tie_rank", F.lit(0)).alias("tie_rank"), "requested_for")
+    valid = F.col("body_hash").isNotNull() & F.col("reason").isNull()
+    earlier = F.col("batch") < F.lit(before) if before is not None else F.lit(False)
+    body = F.struct("fetched_at", "body_hash", "batch")
+    per = ranked.groupBy("match_id").agg(
+        F.sum("landed_rows").alias("landed_rows"),
+        F.sum("failed_rows").alias("failed_rows"),
+        F.min_by(F.struct("reason", "fetched_at", "requested_for", "body_chars"), F.when(F.col("body_hash").isNotNull(), order)).alias("first"),
+        # Equal bodies of one instant stay with the batch that brought them first.
+        F.min_by(body, F.when(valid, F.struct(order, "batch"))).alias("chosen"),
+        F.min_by(body, F.when(valid & earlier, F.struct(order, "batch"))).alias("previous"),
+    )
+    status = F.when(F.col("chosen").isNotNull(), "loaded").when(F.col("first").isNull(), "skipped").otherwise("quarantined")
+    return per.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "quarantined", F.col("first.reason")))
 
 
 class StreamingLoad:
@@ -85,104 +129,58 @@ class StreamingLoad:
         self.source_dir = source_dir
         self.store = store
         self.store.create_tables()
+        #: Set while a batch is applied: ids of the matches whose rows it brings.
+        self.gained: DataFrame | None = None
+        #: Called before a batch changes the tables, with its id and its own tables.
+        self.before_write: Callable[[StreamingLoad, int, dict[str, DataFrame]], None] | None = None
 
-    # -- landed log ---------------------------------------------------
-
-    def _log_path(self, batch_id: int) -> str:
-        return os.path.join(self.store.path(LANDED_LOG), f"batch={batch_id}")
-
-    def append_log(self, batch: DataFrame, batch_id: int) -> bool:
-        """Write the batch once, raw and parsed; ``False`` when a replay finds it written.
-
-        The parsed copy (narrow documents, no bodies) is what later batches
-        re-decide from; the raw copy is read only to order two different
-        bodies fetched at the same instant.
-        """
-        raw = self._log_path(batch_id)
-        parsed = os.path.join(self.store.path(PARSED_LOG), f"batch={batch_id}")
-        if _exists(self.spark, os.path.join(parsed, "_SUCCESS")):
-            return False
-        if not _exists(self.spark, os.path.join(raw, "_SUCCESS")):
-            batch.withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(raw)
-        logged = self._read_log(LANDED_LOG, None).where(F.col("batch") == batch_id).drop("batch")
-        with_documents(logged).withColumn("bucket", match_bucket()).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(parsed)
-        return True
-
-    def _read_log(self, name: str, buckets: list[int] | None) -> DataFrame:
-        log = self.store.path(name)
-        df = self.spark.read.option("basePath", log).parquet(log)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df.drop("bucket")
-
-    def landed(self, buckets: list[int] | None = None) -> DataFrame:
-        """Every landed row so far, or only those in the given buckets
+    def candidates(self, buckets: list[int] | None = None, last: int | None = None) -> DataFrame:
+        """Logged candidates of complete batches up to ``last``, or only those in some buckets
         (the filter prunes the log's partitions, so other buckets are not read)."""
-        if not _exists(self.spark, self.store.path(LANDED_LOG)):
-            return None
-        return self._read_log(LANDED_LOG, buckets).drop("batch")
-
-    def parsed(self, buckets: list[int] | None = None) -> DataFrame:
-        return self._read_log(PARSED_LOG, buckets).drop("batch")
-
-    # -- per batch ----------------------------------------------------
+        log = self.store.path(CANDIDATE_LOG)
+        done = [os.path.dirname(p) for p in matching_paths(self.spark, os.path.join(log, "batch=*", "_SUCCESS"))]
+        if not done:
+            return self.spark.createDataFrame([], CANDIDATES)
+        rows = self.spark.read.schema(CANDIDATES).option("basePath", log).parquet(*done)
+        if last is not None:
+            rows = rows.where(F.col("batch") <= last)
+        return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.append_log(batch.select("match_id", "requested_for", "fetched_at", "http_status", "body"), batch_id)
-        touched = batch.select("match_id").distinct()
-        buckets = [r[0] for r in batch.select(match_bucket().alias("b")).distinct().collect()]
-        landed = self.landed(buckets).join(touched, "match_id", "left_semi")
-        parsed = self.parsed(buckets).join(touched, "match_id", "left_semi")
-        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=landed, parsed_rows=parsed)
-        staging = os.path.join(self.store.root, f"_staging_{batch_id}_{uuid.uuid4().hex[:8]}")
-        # Freeze this batch's decisions (outcomes and table rows) first.
-        load.choice.select("match_id", "status", "reason", F.col("chosen.fetched_at").alias("chosen_at")).write.parquet(
-            os.path.join(staging, "decided")
-        )
-        for name, df in load.tables().items():
-            df.write.parquet(os.path.join(staging, name))
-        decided = self.spark.read.parquet(os.path.join(staging, "decided"))
-        self._apply(decided, staging)
-        _remove(self.spark, staging)
-
-    def _apply(self, decided: DataFrame, staging: str) -> None:
-        store = self.store
-        previous = (
-            store.read(OUTCOME_TABLE, self._outcome_schema())
-            if store.exists(OUTCOME_TABLE)
-            else self.spark.createDataFrame([], self._outcome_schema())
-        )
-        prev = previous.select("match_id", F.col("status").alias("prev_status"), F.col("chosen_at").alias("prev_at"))
-        cmp = decided.join(prev, "match_id", "left")
-        changed = cmp.where(
-            (F.col("prev_status") == "loaded")
-            & ((F.col("status") != "loaded") | ~F.col("chosen_at").eqNullSafe(F.col("prev_at")))
-        ).select("match_id")
-        has_changes = changed.limit(1).count() > 0
-        for name in TABLES:
-            new_rows = self.spark.read.parquet(os.path.join(staging, name))
-            if has_changes:
-                kept = store.read(name).join(changed, "match_id", "left_anti")
-                merged = kept.unionByName(new_rows.join(changed, "match_id", "left_semi"))
-                tmp = os.path.join(staging, f"rewrite_{name}")
-                merged.write.parquet(tmp)
-                store.overwrite(name, self.spark.read.schema(TABLES[name]).parquet(tmp))
-            store.append_new(name, new_rows, TABLE_KEYS[name])
-        outcomes = previous.join(decided.select("match_id"), "match_id", "left_anti").unionByName(decided)
-        tmp = os.path.join(staging, "outcomes")
-        outcomes.write.parquet(tmp)
-        self.spark.read.schema(self._outcome_schema()).parquet(tmp).write.mode("overwrite").parquet(store.path(OUTCOME_TABLE))
-
-    @staticmethod
-    def _outcome_schema():
-        from pyspark.sql import types as T
-
-        return T.StructType(list(OUTCOMES.fields) + [T.StructField("chosen_at", T.TimestampType())])
+        """Bring the store up to date with one batch; running it again changes nothing."""
+        payloads = batch.select("match_id", "requested_for", "fetched_at", "http_status", "body")
+        load = MatchLoad.from_landed(self.spark, self.source_dir, payloads=payloads)
+        target = os.path.join(self.store.path(CANDIDATE_LOG), f"batch={batch_id}")
+        added = batch_candidates(load.choice, payloads)
+        added.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        touched = load.choice.select("match_id")
+        buckets = [r[0] for r in touched.select(match_bucket().alias("b")).distinct().collect()]
+        known = self.candidates(buckets, batch_id).join(touched, "match_id", "left_semi")
+        merged = cut_lineage(merge_candidates(known, before=batch_id))
+        best_here = merged.where(F.col("chosen.batch") == batch_id)
+        self.gained = best_here.select("match_id")
+        replaces = not best_here.where(F.col("previous").isNotNull()).isEmpty()
+        tables = {name: df.join(self.gained, "match_id", "left_semi") for name, df in load.tables().items()}
+        if self.before_write is not None:
+            self.before_write(self, batch_id, tables)
+        for name, new in tables.items():
+            self.replace_rows(name, new, replaces)
+        write_quarantine(self.store, merged)
+
+    def replace_rows(self, name: str, new: DataFrame, replaces: bool) -> None:
+        """Store the rows of the gained matches, in place of older rows of theirs where there are any."""
+        if replaces:
+            kept = self.store.read(name).join(self.gained, "match_id", "left_anti")
+            self.store.overwrite(name, kept.unionByName(new))
+        else:
+            self.store.append_new(name, new)
+
+    def summary(self) -> DataFrame:
+        """Per match: final status and reason, and landed row counts."""
+        return merge_candidates(self.candidates())
 
     def outcomes(self) -> DataFrame:
-        return self.store.read(OUTCOME_TABLE, self._outcome_schema()).select("match_id", "status", "reason")
+        return self.summary().select("match_id", "status", "reason")
 
 
 def run_stream(
@@ -192,14 +190,17 @@ def run_stream(
     checkpoint: str,
     max_files: int | None = None,
     after_batch: Callable[[StreamingLoad, int], None] | None = None,
+    before_write: Callable[[StreamingLoad, int, dict[str, DataFrame]], None] | None = None,
 ) -> StreamingLoad:
     """Process whatever has landed since the last run, then stop."""
     state = StreamingLoad(spark, source_dir, store)
+    state.before_write = before_write
 
     def each(batch: DataFrame, batch_id: int) -> None:
         state.process(batch, batch_id)
         if after_batch is not None:
             after_batch(state, batch_id)
+        store.drop_replaced()
 
     stream = read_landed_stream(spark, source_dir, "match_payloads", max_files)
     query = (

@@ -13,14 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.operators.choice import STATUSES
+from gamelake.operators.rates import rate
 from gamelake.plans.analytics import play_sessions
-from gamelake.plans.audit import missing_payloads_frame
+from gamelake.plans.audit import load_summary_frame, missing_payloads_frame
 from gamelake.plans.load import LOADED_TABLES_SQL, default_store
-from gamelake.plans.reports import champ_winrates
+from gamelake.plans.reports import champ_winrates, player_matches
 from gamelake.sources.landed import Landed
 from gamelake.sources.roster import resolve_roster
-from gamelake.sources.store import TableStore, _exists
+from gamelake.sources.store import TableStore, matching_paths
 from gamelake.streaming.ingest import StreamingLoad, read_landed_stream, run_stream
 
 
@@ -41,27 +41,57 @@ def stream_match_ingest(
 
 def _refreshing(name: str, compute):
     def after(state: StreamingLoad, batch_id: int) -> None:
-        state.store.overwrite(f"_next_{name}", compute(state))
-        nxt = state.spark.read.parquet(state.store.path(f"_next_{name}"))
-        state.store.overwrite(name, nxt)
+        state.store.overwrite(name, compute(state))
 
     return after
 
 
-def _run_refreshing(spark, source_dir, name, compute, store, checkpoint, max_files) -> DataFrame:
+def _run_refreshing(spark, source_dir, name, compute, store, checkpoint, max_files, before_write=None) -> DataFrame:
     store, checkpoint = _store_and_checkpoint(spark, f"stream-{name}", store, checkpoint)
-    state = run_stream(spark, source_dir, store, checkpoint, max_files, _refreshing(name, compute))
+    state = run_stream(spark, source_dir, store, checkpoint, max_files, _refreshing(name, compute), before_write)
     if not store.exists(name):
         _refreshing(name, compute)(state, -1)
-    return spark.read.parquet(store.path(name))
+    return store.read(name)
+
+
+CHAMP_CHANGES = "_champ_changes"
+
+
+def log_champ_changes(state: StreamingLoad, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Log by how much a batch changes each champion's ranked games and wins.
+
+    Rows that the batch brings count for, stored rows that they replace count
+    against.  The log is written before the tables change, and once: a batch that is
+    run again may find its own rows stored already.
+    """
+    target = os.path.join(state.store.path(CHAMP_CHANGES), f"batch={batch_id}")
+    if matching_paths(state.spark, os.path.join(target, "_SUCCESS")):
+        return
+
+    def counted(players: DataFrame, matches: DataFrame, sign: int) -> DataFrame:
+        ranked = player_matches(players, matches).where(F.col("game_mode") == "Ranked")
+        return ranked.groupBy("player_champ").agg(
+            *[(sign * c).alias(n) for n, c in (("rows", F.count(F.lit(1))), ("games", F.count("win")), ("wins", F.count_if("win")))]
+        )
+
+    replaced = [state.store.read(n).join(state.gained, "match_id", "left_semi") for n in ("player_info", "matches")]
+    counted(tables["player_info"], tables["matches"], 1).unionByName(counted(*replaced, -1)).write.mode("overwrite").parquet(target)
+
+
+def champ_winrates_from_changes(state: StreamingLoad) -> DataFrame:
+    """Ranked win rates from the logged changes, a few rows for each batch and champion."""
+    log = state.store.path(CHAMP_CHANGES)
+    done = [os.path.dirname(p) for p in matching_paths(state.spark, os.path.join(log, "batch=*", "_SUCCESS"))]
+    if not done:
+        return champ_winrates(state.store.read("player_info"), state.store.read("matches"))
+    sums = state.spark.read.parquet(*done).groupBy("player_champ").agg(*[F.sum(c).alias(c) for c in ("rows", "games", "wins")])
+    return sums.where("rows > 0").select("player_champ", rate(F.col("wins") * F.lit(100), F.col("games")).alias("win_rate_pct"), F.col("games").alias("games_played"))
 
 
 def stream_champ_winrates(spark, source_dir, store=None, checkpoint=None, max_files=None) -> DataFrame:
-    """The ranked champion win-rate table, replaced after every batch."""
+    """The ranked champion win-rate table, kept from the changes that each batch makes."""
     return _run_refreshing(
-        spark, source_dir, "champ_winrates",
-        lambda s: champ_winrates(s.store.read("player_info"), s.store.read("matches")),
-        store, checkpoint, max_files,
+        spark, source_dir, "champ_winrates", champ_winrates_from_changes, store, checkpoint, max_files, log_champ_changes
     )
 
 
@@ -88,15 +118,7 @@ def stream_hourly_match_counts(spark, source_dir, store=None, checkpoint=None, m
 
 
 def _stream_summary(state: StreamingLoad) -> DataFrame:
-    landed = state.landed().groupBy("match_id").agg(F.count(F.lit(1)).alias("landed_rows"))
-    per = state.outcomes().join(landed, "match_id", "left")
-    statuses = state.spark.createDataFrame([(s,) for s in STATUSES], "status string")
-    counts = per.groupBy("status").agg(F.count(F.lit(1)).alias("matches"), F.sum("landed_rows").alias("landed_rows"))
-    return statuses.join(counts, "status", "left").select(
-        "status",
-        F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
-        F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
-    )
+    return load_summary_frame(state.summary())
 
 
 def stream_load_summary(spark, source_dir, store=None, checkpoint=None, max_files=None) -> DataFrame:
@@ -130,7 +152,7 @@ def stream_fetch_queue(
 
         def write(batch: DataFrame, batch_id: int, log=log) -> None:
             path = os.path.join(log, f"batch={batch_id}")
-            if not _exists(spark, os.path.join(path, "_SUCCESS")):
+            if not matching_paths(spark, os.path.join(path, "_SUCCESS")):
                 batch.write.mode("overwrite").parquet(path)
 
         stream = read_landed_stream(spark, source_dir, name, max_files)

@@ -6,9 +6,11 @@ from gamelake.plans.analytics import tracked_with_participants
 
 def test_text_after_the_object_is_not_json(spark):
     body = '{"metadata": {}, "info": {"gameDuration": 5}}'
-    rows = [(1, body), (2, body + " \n"), (3, body + " xyz"), (4, body[:-1]), (5, None)]
+    valid = [body, " " + body + " \n", '{"info": {"gameDuration": "}{"}}', "{}"]
+    broken = [body + " xyz", body[:-1], body + ' {"x": 1}', body + " xyz}", body + "," + body, f"[{body}]", "{'info': 1", "", None]
+    rows = list(enumerate(valid + broken))
     found = with_documents(spark.createDataFrame(rows, "n int, body string")).select("n", "is_json").collect()
-    assert {r.n: r.is_json for r in found} == {1: True, 2: True, 3: False, 4: False, 5: False}
+    assert [r.is_json for r in sorted(found)] == [True] * len(valid) + [False] * len(broken)
 
 
 def test_two_tracked_accounts_with_one_name(spark):
