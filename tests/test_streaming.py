@@ -69,6 +69,24 @@ def assert_equals_backfill(state, store, batch):
     assert rows_of(store.read("quarantine").collect()) == rows_of(rejected_matches(batch.choice).collect())
 
 
+def test_stream_resumes_after_a_failed_batch(spark, split_dir):
+    root = tempfile.mkdtemp(prefix="stream-crash-")
+    store = TableStore(spark, os.path.join(root, "store"))
+    ck = os.path.join(root, "ck")
+    failed = []
+
+    def fail_once(state, batch_id):
+        # A failure after batch 1's writes, before its commit: the restart replays it.
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stop in the middle of the stream")
+
+    with pytest.raises(Exception):
+        run_stream(spark, split_dir, store, ck, max_files=2, after_batch=fail_once)
+    state = run_stream(spark, split_dir, store, ck, max_files=2)
+    assert_equals_backfill(state, store, MatchLoad.from_landed(spark, split_dir))
+
+
 def test_a_batch_may_stop_at_every_write(spark, data_root, tmp_path, monkeypatch):
     """A batch that replaces rows stops as each table is replaced, and is run again each time."""
     source = os.path.join(data_root, "sf0.001")
