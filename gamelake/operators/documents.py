@@ -23,10 +23,13 @@ def _text(value: Column) -> Column:
 
 def _with_texts(info: Column) -> Column:
     """``info`` with its text fields as strings."""
-    players = F.transform(
-        info["participants"],
-        lambda p: F.when(p.isNotNull(), p.withField("puuid", _text(p["puuid"])).withField("championName", _text(p["championName"])).withField("lane", _text(p["lane"]))),
-    )
+    def player(p: Column) -> Column:
+        read = p
+        for name in ("puuid", "championName", "lane", "teamPosition"):
+            read = read.withField(name, _text(p[name]))
+        return F.when(p.isNotNull(), read)
+
+    players = F.transform(info["participants"], player)
     return (
         info.withField("gameMode", _text(info["gameMode"])).withField("gameVersion", _text(info["gameVersion"])).withField("participants", players)
     )

@@ -88,14 +88,39 @@ def lane_opponent(parts: Column, me: Column) -> Column:
     return F.coalesce(opp.getField("championName"), F.lit("Unknown"))
 
 
+def position_opponent(parts: Column, me: Column) -> Column:
+    """Champion of the first enemy in ``me``'s team position, ``'Unknown'`` if none; NULL where ``me`` has no position."""
+    opp = F.get(
+        F.filter(
+            parts,
+            lambda q: (q["teamPosition"] == me["teamPosition"]) & (q["teamId"] != me["teamId"]) & (q["puuid"] != me["puuid"]),
+        ),
+        0,
+    )
+    return F.when(me["teamPosition"] != "", F.coalesce(opp.getField("championName"), F.lit("Unknown")))
+
+
+def _row_owners() -> Column:
+    """Tracked participants that get a ``player_info`` row.
+
+    Two tracked accounts sharing a username keep the earlier-listed one.
+    """
+    return _first_per(_first_per(F.col("tracked"), "puuid"), "username")
+
+
+def seats(docs: DataFrame) -> DataFrame:
+    """One row per participant ``p``, with the ``username`` whose ``player_info`` row is built from it (else NULL)."""
+    rows = docs.select("match_id", "info", _row_owners().alias("owners"), F.explode("parts").alias("p"))
+    owner = F.get(F.filter("owners", lambda t: t["pos"] == F.col("p.pos")), 0)
+    return rows.select("match_id", "info", "p", owner["username"].alias("username"))
+
+
 def player_rows(docs: DataFrame) -> DataFrame:
     """Tracked participants with their document: one row per player_info row.
 
-    Two tracked accounts sharing a username keep the earlier-listed one.
-    Columns: ``match_id, username, puuid, pos, me, opponent, parts``.
+    Columns: ``match_id, username, puuid, pos, me, opposing_champ, parts``.
     """
-    per_user = _first_per(_first_per(F.col("tracked"), "puuid"), "username")
-    rows = docs.select("match_id", "parts", F.explode(per_user).alias("t"))
+    rows = docs.select("match_id", "parts", F.explode(_row_owners()).alias("t"))
     me = F.get(F.col("parts"), F.col("t.pos"))
     return rows.select(
         "match_id",
@@ -164,23 +189,26 @@ def first_perk(p: Column, style: int) -> Column:
     return sel.getField("perk")
 
 
-def build_items(docs: DataFrame, item_dim: DataFrame, rune_dim: DataFrame, compat: bool = False) -> DataFrame:
-    """``items`` rows; ``compat`` reproduces the original loader's crediting.
-
-    Under ``compat`` the source is the earliest participant on the champion
-    and both rune names of every row come from participant 0.
-    """
-    src = champion_sources(docs, compat)
+def item_ids(docs: DataFrame, compat: bool = False) -> DataFrame:
+    """The ids behind each ``items`` row: ``match_id, champ_name, primary_id, secondary_id, id1..id8``."""
     rune_from = F.col("first") if compat else F.col("src")
-    ids = src.select(
+    return champion_sources(docs, compat).select(
         "match_id",
         F.col("src.championName").alias("champ_name"),
         first_perk(rune_from, 0).alias("primary_id"),
         first_perk(rune_from, 1).alias("secondary_id"),
         *[F.col(f"src.{field}").alias(f"id{i + 1}") for i, field in enumerate(ITEM_FIELDS)],
     )
+
+
+def build_items(docs: DataFrame, item_dim: DataFrame, rune_dim: DataFrame, compat: bool = False) -> DataFrame:
+    """``items`` rows; ``compat`` reproduces the original loader's crediting.
+
+    Under ``compat`` the source is the earliest participant on the champion
+    and both rune names of every row come from participant 0.
+    """
     items = lookup_names(
-        ids, item_dim, "item_id", "item_name", {f"name{i}": F.col(f"id{i}") for i in range(1, 9)}
+        item_ids(docs, compat), item_dim, "item_id", "item_name", {f"name{i}": F.col(f"id{i}") for i in range(1, 9)}
     )
     named = lookup_names(
         items,

@@ -221,6 +221,48 @@ def rebuild(load: MatchLoad, store: TableStore) -> DataFrame:
     return load.payloads.sparkSession.createDataFrame(rows, "table_name string, rows_deleted long, rows_loaded long")
 
 
+def matches_of_new_players(load: MatchLoad, tracked_before: DataFrame) -> DataFrame:
+    """Ids of landed matches with a tracked player who is not in ``tracked_before`` (``puuid``)."""
+    added = load.tracked.join(tracked_before, "puuid", "left_anti")
+    seats = load.parsed.select("match_id", F.explode("info.participants.puuid").alias("puuid"))
+    return seats.join(added, "puuid", "left_semi").select("match_id").distinct()
+
+
+def reload_matches(load: MatchLoad, changed: DataFrame, store: TableStore) -> None:
+    """Decide the matches of ``changed`` (stored ids) anew from everything landed for them.
+
+    Their rows in the five tables and the quarantine are replaced; those of all other matches stay.
+    """
+    part = replace(
+        load,
+        payloads=load.payloads.join(changed, "match_id", "left_semi"),
+        parsed_rows=load.parsed.join(changed, "match_id", "left_semi"),
+    )
+    new = {QUARANTINE: rejected_matches(part.choice)} | part.tables()
+    for name, rows in new.items():
+        kept = store.read(name).join(changed, "match_id", "left_anti") if store.exists(name) else rows.limit(0)
+        store.overwrite(name, kept.unionByName(rows))
+
+
+def retry_quarantined(load: MatchLoad, arrived: DataFrame, tracked_before: DataFrame, store: TableStore) -> DataFrame:
+    """Take in new payloads and roster entries, and bring the quarantine up to date.
+
+    ``load`` has everything landed so far, ``arrived`` the payload rows that came since the
+    last load, and ``tracked_before`` the accounts (``puuid``) that it knew.  Tables and
+    quarantine end as after one load of everything.  Returns a row for each match that is or
+    was in quarantine: ``match_id, reason_before, reason_after, loaded``.
+    """
+    before = cut_lineage(store.read(QUARANTINE).select("match_id", F.col("reason").alias("reason_before")))
+    changed = cut_lineage(arrived.select("match_id").union(matches_of_new_players(load, tracked_before)).distinct())
+    if not changed.isEmpty():
+        reload_matches(load, changed, store)
+    after = store.read(QUARANTINE).select("match_id", F.col("reason").alias("reason_after"))
+    stored = store.read("matches").select("match_id", F.lit(True).alias("stored"))
+    return before.join(after, "match_id", "full").join(stored, "match_id", "left").select(
+        "match_id", "reason_before", "reason_after", F.coalesce("stored", F.lit(False)).alias("loaded")
+    )
+
+
 def add_players(load: MatchLoad, tracked_before: DataFrame, store: TableStore) -> DataFrame:
     """Bring stored tables up to date after the roster grew.
 
@@ -229,19 +271,10 @@ def add_players(load: MatchLoad, tracked_before: DataFrame, store: TableStore) -
     built again.  Returns the ``player_info`` rows that are new: ``match_id,
     username, player_champ, match_was_stored``.
     """
-    added = load.tracked.join(tracked_before, "puuid", "left_anti")
-    seats = load.parsed.select("match_id", F.explode("info.participants.puuid").alias("puuid"))
-    changed = cut_lineage(seats.join(added, "puuid", "left_semi").select("match_id").distinct())
-    part = replace(
-        load,
-        payloads=load.payloads.join(changed, "match_id", "left_semi"),
-        parsed_rows=load.parsed.join(changed, "match_id", "left_semi"),
-    )
+    changed = cut_lineage(matches_of_new_players(load, tracked_before))
     players = cut_lineage(store.read("player_info").select("match_id", "username"))
     matches = cut_lineage(store.read("matches").select("match_id", F.lit(True).alias("stored")))
-    for name in TABLES:
-        kept = store.read(name).join(changed, "match_id", "left_anti")
-        store.overwrite(name, kept.unionByName(part.table(name)))
+    reload_matches(load, changed, store)
     new = store.read("player_info").join(players, ["match_id", "username"], "left_anti").join(matches, "match_id", "left")
     return new.select("match_id", "username", "player_champ", F.coalesce("stored", F.lit(False)).alias("match_was_stored"))
 

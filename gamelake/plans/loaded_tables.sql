@@ -32,7 +32,7 @@ typed AS (
     SELECT *, CASE WHEN candidate AND is_json THEN try(json_transform(CASE WHEN candidate AND is_json THEN body ELSE '{}' END, '{"info": {
         "gameCreation": "BIGINT", "gameDuration": "BIGINT", "gameMode": "VARCHAR", "queueId": "INTEGER",
         "gameVersion": "VARCHAR", "participants": [{"puuid": "VARCHAR", "championName": "VARCHAR",
-        "teamId": "INTEGER", "lane": "VARCHAR", "win": "BOOLEAN", "item0": "BIGINT", "item1": "BIGINT",
+        "teamId": "INTEGER", "lane": "VARCHAR", "teamPosition": "VARCHAR", "win": "BOOLEAN", "item0": "BIGINT", "item1": "BIGINT",
         "item2": "BIGINT", "item3": "BIGINT", "item4": "BIGINT", "item5": "BIGINT", "item6": "BIGINT",
         "item7": "BIGINT", "kills": "BIGINT", "deaths": "BIGINT", "assists": "BIGINT", "goldEarned": "BIGINT",
         "totalMinionsKilled": "BIGINT", "neutralMinionsKilled": "BIGINT", "visionScore": "BIGINT",

@@ -32,6 +32,7 @@ PARTICIPANT_SCHEMA = T.StructType(
         T.StructField("championName", T.VariantType()),
         T.StructField("teamId", T.IntegerType()),
         T.StructField("lane", T.VariantType()),
+        T.StructField("teamPosition", T.VariantType()),
         T.StructField("win", T.BooleanType()),
         *[T.StructField(name, T.LongType()) for name in ITEM_FIELDS],
         T.StructField("kills", T.LongType()),
