@@ -4,7 +4,9 @@ A vector is represented by its nearest pivots in order.  Index rows are dealt
 into blocks; a block posts each row in the inverted files of its pivots.  A
 query walks the files of its own pivots, which adds up how far the two orders
 agree (the footrule distance of the two lists), and the closest share of the
-block is ranked again by the exact inner product.
+block is ranked again by the exact inner product.  Index rows and pivots get one
+more component that makes them all equally long, and queries a zero there: that
+leaves the inner products as they are and makes the nearest direction the largest one.
 
 Equal vectors are searched once: a class of them carries its smallest ids, as
 many as a result can use, so any share of the rows may hold one vector.
@@ -32,6 +34,12 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :listed]
 
 
+def _widened(vectors: np.ndarray, square: float) -> np.ndarray:
+    """``vectors`` with a last component that brings each squared length up to ``square``."""
+    rest = square - np.einsum("ij,ij->i", vectors, vectors)
+    return np.hstack([vectors, np.sqrt(np.maximum(rest, 0))[:, None]])
+
+
 def search_block(
     queries: np.ndarray, rows: np.ndarray, pivots: np.ndarray, listed: int = LISTED, share: float = SHARE, least: int = LEAST
 ) -> list[np.ndarray]:
@@ -40,6 +48,9 @@ def search_block(
     keep = max(least, int(len(rows) * share))
     if keep >= len(rows):
         return [np.arange(len(rows))] * len(queries)
+    longest = max(np.einsum("ij,ij->i", v, v).max() for v in (rows, pivots))
+    rows, pivots = _widened(rows, longest), _widened(pivots, longest)
+    queries = np.hstack([queries, np.zeros((len(queries), 1))])
     order = nearest_pivots(rows, pivots, listed)
     by_pivot = np.argsort(order, axis=None, kind="stable")
     starts = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
