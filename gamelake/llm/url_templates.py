@@ -88,13 +88,15 @@ def rejected_templates(templates: DataFrame, prior: float = 0.1, weight: float =
     return own.join(family, ["host", "parent"]).where(purity >= limit).select("host", "template")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", labelled: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: ``page_id, host, path, rule, verdict, template``.
 
     ``rules`` pairs a host with a path prefix (``example.com/en/``) and a verdict,
-    ``allow`` or ``block``; the longest that fits decides.  URLs that rules decide
-    are the labels from which the templates of their host learn; templates
-    without labels are allowed.  Null and malformed URLs have an empty host and
+    ``allow`` or ``block``; the longest that fits decides.  The templates of a host
+    learn from URLs that rules decide and from ``labelled`` (``url_col`` and boolean
+    ``blocked``, null ones are ignored); templates without labels are allowed.  Null and malformed URLs have an empty host and
     path and are allowed.  Repeated rows are judged one by one; other columns
     are ignored.  An empty table gives no rows.
     """
@@ -103,8 +105,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     rows = stored(rows.withColumn("rule", matching_rule(rules)), "url-rows")
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in rule]) if rules else F.create_map().cast("map<string,string>")
     decided = verdicts[F.col("rule")]
-    paths = rows.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("n"), F.count("rule").alias("labelled"), F.count(F.when(decided == "block", 1)).alias("blocked")
+    seen = rows.select("host", "path", F.lit(1).alias("n"), F.col("rule").isNotNull().alias("known"), (decided == "block").alias("blocked"))
+    if labelled is not None:
+        # They take part in judging templates but not in forming them.
+        own = labelled.select(host.alias("host"), path.alias("path"), F.lit(0).alias("n"), F.lit(True).alias("known"), "blocked")
+        seen = seen.unionByName(own.where("host <> '' AND blocked IS NOT NULL"))
+    paths = seen.groupBy("host", "path").agg(
+        F.sum("n").alias("n"), F.count_if("known").alias("labelled"), F.count_if("blocked").alias("blocked")
     )
     tree = template_tree(paths)
     rejected = rejected_templates(tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
