@@ -1,11 +1,11 @@
-"""N-gram Jaccard join with a MinHash LSH forest.
+"""N-gram Jaccard join by MinHash prefixes.
 
 Every text becomes the set of its five-word shingles and a MinHash signature.
 The signature is cut into trees; a tree sorts texts by a prefix of its
-MinHash values, so texts under one prefix are candidates.  Prefixes start at
-their full length and are shortened until texts at the similarity threshold
-meet in at least one tree with the target recall.  Candidates are then compared
-exactly by their shingle sets.
+MinHash values, so texts under one prefix are candidates.  All prefixes have one
+length, the longest at which texts at the similarity threshold meet in at least one
+tree with the target recall.  Candidates are then compared exactly by their shingle
+sets.
 
 Equal sets are collapsed to one class before the trees, so a third of the
 corpus may be copies of one text.  Texts that are connected by candidates are
