@@ -93,14 +93,13 @@ def _signer(words: int, trees: int, length: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            texts = batch["text"].tolist()
             for at in range(0, len(texts), 512):
                 sets = list(shingle_sets(texts[at : at + 512], words))
                 low, high = _set_keys(sets)
-                yield pd.DataFrame({
-                    "doc_id": ids[at : at + 512], "low": low, "high": high, "size": [len(s) for s in sets],
-                    "keys": list(sign(sets).view(np.int64)),
-                })
+                yield batch[["place", "named"]].iloc[at : at + 512].assign(
+                    low=low, high=high, size=[len(s) for s in sets], keys=list(sign(sets).view(np.int64))
+                )
 
     return run
 
@@ -208,24 +207,33 @@ def near_duplicates(
     least ``threshold``.  ``class_id`` is the smallest id that links lead to,
     ``n_links`` the number of other rows a row is linked to.  Null and empty
     texts, and texts without a letter or digit, have no shingles and link to
-    nothing.  Repeated rows are copies of each other.  Other columns are
-    ignored.  An empty table gives no rows.
+    nothing.  Repeated rows are copies of each other.  Rows with a null id are
+    compared like others, and name a class only if none of its rows has an id:
+    its ``class_id`` is then null.  Other columns are ignored.  An empty table
+    gives no rows.
     """
     use_small_batches(docs.sparkSession)
     length = prefix_length(threshold, recall)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    number = F.col(id_col).cast("long")
+    # Where a text is found again: by its id, or by its own hash if it has none.
+    rows = docs.select(
+        F.coalesce(number, F.xxhash64(text_col)).alias("place"), number.isNotNull().alias("named"), F.col(text_col).alias("text")
+    )
     signed = stored(
-        rows.mapInPandas(_signer(words, TREES, length), "doc_id long, low long, high long, size int, keys array<long>"),
+        rows.mapInPandas(
+            _signer(words, TREES, length), "place long, named boolean, low long, high long, size int, keys array<long>"
+        ),
         "shingle-signatures",
-    )
+    ).withColumn("doc_id", F.when(F.col("named"), F.col("place")))
     filled = signed.where("size > 0")
     classes = stored(
-        filled.groupBy("low", "high").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        filled.groupBy("low", "high")
+        .agg(F.min("doc_id").alias("first_id"), F.min("place").alias("first_place"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
         "shingle-classes",
     )
     # One signed row for each class: copies have equal keys.
-    heads = filled.join(classes, ["low", "high"]).where("doc_id = first_id").select("node", "keys").dropDuplicates(["node"])
+    heads = filled.join(classes, ["low", "high"]).where("place = first_place").select("node", "keys").dropDuplicates(["node"])
     leaves = stored(heads.select("node", F.explode("keys").alias("key")), "forest-leaves")
     shared = stored(
         leaves.groupBy("key").agg(F.min("node").alias("low_node"), F.max("node").alias("high_node"))
@@ -251,19 +259,30 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """The rows of ``docs`` with one id of each class of :func:`near_duplicates`, the smallest."""
-    found = near_duplicates(docs, id_col=id_col, **settings)
-    gone = found.groupBy("doc_id").agg(F.min(F.col("class_id") < F.col("doc_id")).alias("gone")).where("gone")
-    gone = stored(gone.select(F.col("doc_id").alias("gone_id")), "near-copies").hint("merge")
-    return docs.join(gone, F.col(id_col) == F.col("gone_id"), "left_anti")
+    """The rows of ``docs`` without those that nearly repeat another: of each class, the row with the smallest id stays.
+
+    Rows are told apart by a number of their own, so repeated and null ids do no
+    harm; a row without an id stays only if no row of its class has one.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    linked = near_duplicates(numbered, id_col=row, **settings).where("n_links > 0")
+    ids = numbered.select(F.col(row).alias("doc_id"), F.col(id_col).alias("own_id"))
+    linked = stored(linked.join(ids, "doc_id"), "near-rows")
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"].alias("stays"))
+    gone = linked.join(first, "class_id").where("doc_id <> stays").select(F.col("doc_id").alias("gone"))
+    gone = stored(gone, "near-copies").hint("merge")
+    return numbered.join(gone, numbered[row] == gone["gone"], "left_anti").select(*docs.columns)
 
 
 def _links(rows: DataFrame, classes: DataFrame, candidates: DataFrame, threshold: float, words: int) -> DataFrame:
     """Compare the texts of each candidate group exactly: ``node, links, other``."""
-    wanted = stored(candidates.join(classes, "node").select("node", "component", "copies", "low", "high", "first_id"), "compared")
+    wanted = stored(candidates.join(classes, "node").select("node", "component", "copies", "low", "high", "first_place"), "compared")
     sets = stored(
         # Grows with the corpus: one plan at every size, never a broadcast.
-        rows.join(wanted.hint("merge"), rows["doc_id"] == wanted["first_id"])
+        rows.join(wanted.hint("merge"), rows["place"] == wanted["first_place"])
         .select("node", "component", "copies", "low", "high", "text")
         .mapInPandas(_set_reader(words), "node long, component long, copies long, shingles binary"),
         "shingle-sets",
