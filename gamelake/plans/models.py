@@ -283,76 +283,72 @@ def champion_role_clusters(t: dict[str, DataFrame], parts: DataFrame, k: int = 5
     return best.transform(data).select("champion_name", F.col("prediction").cast("int").alias("cluster"))
 
 
+#: How far apart players, champions and patches may lie, as spreads of their log-odds to choose from.
+SPREADS = (0.03, 0.1, 0.3, 1.0)
+
+
+def draft_features(rows: DataFrame, size: int = 1 << 18) -> DataFrame:
+    """Add ``features``: hashed counts of the player, the patch, the lane, the match-up and both teams' champions.
+
+    A champion weighs the same in every seat of its team.  Hashing needs no list of all names, so
+    new players and champions cost nothing and the vector's length is fixed.
+    """
+    from pyspark.ml.feature import HashingTF
+
+    single = ["username", "player_champ", "opposing_champ", "lane_played", "patch_id"]
+    named = [(c, c) for c in single] + [(side, f"{side}_champ{i}") for side in ("friend", "enemy") for i in range(1, 6)]
+    terms = F.array_compact(F.array(*[F.concat(F.lit(f"{kind}="), F.col(c)) for kind, c in named]))
+    return HashingTF(numFeatures=size, inputCol="terms", outputCol="features").transform(rows.withColumn("terms", terms)).drop("terms")
+
+
 def win_probability_model(t: dict[str, DataFrame], split: str = "2026-03-01 00:00:00") -> DataFrame:
-    """Logistic regression on one-hot draft, player and patch features.
+    """Win probability of ranked games from ``split`` on, by logistic regression on the draft, player and patch.
 
-    Trained only on rows before ``split``; the regularization strength is
-    chosen on the latest fifth of the training rows, and if no strength beats
-    the constant training win rate there, the constant is used.
+    Trained only on rows before ``split``.  The spread of the weights is chosen on the latest fifth
+    of them.  Where no choice beats the plain training win rate there by more than two standard
+    errors, results do not depend on the draft as far as can be told, and every game gets that rate.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     rows = (
         player_matches(t["player_info"], t["matches"])
         .join(t["champs"], "match_id")
         .where((F.col("game_mode") == "Ranked") & F.col("win").isNotNull())
+        .withColumn("label", F.col("win").cast("double"))
     )
-    cats = ["username", "player_champ", "opposing_champ", "lane_played", "patch_id"] + [
-        f"{side}_champ{i}" for side in ("friend", "enemy") for i in range(1, 6)
-    ]
-    rows = rows.select("match_id", "username", "datetime", F.col("win").cast("double").alias("label"),
-                       *[F.coalesce(F.col(c), F.lit("(none)")).alias(f"f_{c}") for c in cats])
+    rows = _freeze(draft_features(rows).select("match_id", "username", "datetime", "label", "features"), "draft-features")
     cut = F.lit(split).cast("timestamp_ntz")
-    train = rows.where(F.col("datetime") < cut)
-    test = rows.where(F.col("datetime") >= cut)
-    base = train.agg(F.avg("label")).first()[0]
-    base = 0.5 if base is None else float(base)
+    train, test = rows.where(F.col("datetime") < cut), rows.where(F.col("datetime") >= cut)
+    ordered = _freeze(
+        group_positions(train.withColumn("_all", F.lit(0)), ["_all"], ["datetime", "match_id", "username"], "_seq"), "draft-order"
+    )
+    n, base = ordered.agg(F.count(F.lit(1)), F.avg("label")).first()
     eps = 1e-6
-    base = min(max(base, eps), 1 - eps)
-
-    def logloss(df: DataFrame, p) -> float:
-        return df.select(
-            (-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("l")
-        ).agg(F.avg("l")).first()[0]
-
-    idx = [StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in cats]
-    ohe = OneHotEncoder(inputCols=[f"i_{c}" for c in cats], outputCols=[f"o_{c}" for c in cats], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"o_{c}" for c in cats], outputCol="features")
-    features = Pipeline(stages=[*idx, ohe, vec])
-
-    from pyspark.ml.functions import vector_to_array
-
-    def p_of(pred: DataFrame):
-        return F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(eps)), F.lit(1 - eps))
-
-    def lr(reg: float) -> LogisticRegression:
-        return LogisticRegression(regParam=reg, elasticNetParam=0.0, maxIter=50)
-
-    keep = ["match_id", "username", "datetime", "label", "features"]
-    chosen = None
-    ordered = group_positions(train.withColumn("_all", F.lit(0)), ["_all"], ["datetime", "match_id", "username"], "_seq")
-    n = ordered.agg(F.max("_seq")).first()[0] or 0
-    # One row to learn from and one to validate on is the least that can be split.
-    if n >= 2:
-        fit_part = ordered.where(F.col("_seq") <= int(n * 0.8)).drop("_all", "_seq")
-        val_part = ordered.where(F.col("_seq") > int(n * 0.8)).drop("_all", "_seq")
-        fmodel = features.fit(fit_part)
-        fit_x = _freeze(fmodel.transform(fit_part).select(*keep), "wp-fit")
-        val_x = _freeze(fmodel.transform(val_part).select(*keep), "wp-val")
-        best_loss = logloss(val_x, F.lit(base))
-        for reg in (0.3, 1.0, 3.0):
-            pred = lr(reg).fit(fit_x).transform(val_x)
-            loss = logloss(pred, p_of(pred))
-            if loss < best_loss:
-                best_loss, chosen = loss, reg
+    base = min(max(0.5 if base is None else base, eps), 1 - eps)
+
+    def predict(known: DataFrame, size: int, spread: float, asked: DataFrame) -> DataFrame:
+        # The penalty of a normal prior on the weights, shared out over the rows.
+        fitted = LogisticRegression(regParam=1 / (size * spread**2), standardization=False, maxIter=50).fit(known)
+        p = vector_to_array(F.col("probability"))[1]
+        return fitted.transform(asked).withColumn("p_win", F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps)))
+
+    def loss(p):
+        return -F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))
+
+    chosen, best = None, 0.0
+    early = int(n * 0.8)
+    # One row to learn from and two to measure an error by are the least that can be split.
+    if early >= 1 and n - early >= 2:
+        known, later = ordered.where(F.col("_seq") <= early), ordered.where(F.col("_seq") > early)
+        for spread in SPREADS:
+            gain = loss(F.lit(base)) - loss(F.col("p_win"))
+            mean, deviation = predict(known, early, spread, later).agg(F.avg(gain), F.stddev_samp(gain)).first()
+            if mean > best and mean > 2 * deviation / math.sqrt(n - early):
+                chosen, best = spread, mean
     if chosen is None:
         return test.select("match_id", "username", F.lit(base).alias("p_win"))
-    fmodel = features.fit(train)
-    train_x = _freeze(fmodel.transform(train).select(*keep), "wp-train")
-    pred = lr(chosen).fit(train_x).transform(fmodel.transform(test).select(*keep))
-    return pred.select("match_id", "username", p_of(pred).alias("p_win"))
+    return predict(train, n, chosen, test).select("match_id", "username", "p_win")
 
 
 def item_recommendations(t: dict[str, DataFrame], top_n: int = 5, rank: int = 8) -> DataFrame:

@@ -131,6 +131,36 @@ def test_win_model_beats_constant(ctx):
     assert loss(test["p_win"]) <= 1.002 * loss(np.full(len(y), base))
 
 
+def test_win_model_learns_strong_champions(spark):
+    """On made-up games whose results follow the teams' champions, and with players and a patch not seen before."""
+    rng = np.random.default_rng(4)
+    strength = rng.normal(0, 0.8, 30)
+    games = []
+    for i in range(3000):
+        picks = rng.permutation(30)[:10]
+        odds = strength[picks[:5]].sum() - strength[picks[5:]].sum()
+        names = [f"c{c}" for c in picks]
+        late = i >= 2400
+        games.append((f"m{i}", f"{'new' if late else 'p'}{i % 40}", names[0], names[5], "TOP", None if i % 50 == 0 else bool(rng.random() < 1 / (1 + np.exp(-odds))),
+                      "p2" if late else "p1", pd.Timestamp("2026-01-01") + pd.Timedelta(minutes=35 * i), *names))
+    seats = [f"{side}_champ{i}" for side in ("friend", "enemy") for i in range(1, 6)]
+    cols = ["match_id", "username", "player_champ", "opposing_champ", "lane_played", "win", "patch_id", "datetime", *seats]
+    types = ["boolean" if c == "win" else "timestamp_ntz" if c == "datetime" else "string" for c in cols]
+    rows = spark.createDataFrame([(*g[:7], g[7].to_pydatetime(), *g[8:]) for g in games], ", ".join(map(" ".join, zip(cols, types))))
+    t = {
+        "player_info": rows.select("match_id", "username", "player_champ", "opposing_champ", "lane_played", "win"),
+        "matches": rows.select("match_id", "patch_id", "datetime", F.lit("Ranked").alias("game_mode")),
+        "champs": rows.select("match_id", *seats),
+    }
+    split = str(games[2400][7])
+    p = {r.match_id: r.p_win for r in M.win_probability_model(t, split).collect()}
+    later = [g for g in games[2400:] if g[5] is not None]
+    assert set(p) == {g[0] for g in later}
+    base = np.mean([g[5] for g in games[:2400] if g[5] is not None])
+    plain = -np.mean([np.log(base if g[5] else 1 - base) for g in later])
+    assert -np.mean([np.log(p[g[0]] if g[5] else 1 - p[g[0]]) for g in later]) < 0.8 * plain
+
+
 def test_play_sessions_match_scan(ctx):
     _, t = ctx
     got = sorted(tuple(r) for r in A.play_sessions(t).collect())
