@@ -272,7 +272,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **settings) ->
     ids = numbered.select(F.col(row).alias("doc_id"), F.col(id_col).alias("own_id"))
     linked = stored(linked.join(ids, "doc_id"), "near-rows")
     first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id"))["doc_id"].alias("stays"))
-    gone = linked.join(first, "class_id").where("doc_id <> stays").select(F.col("doc_id").alias("gone"))
+    # Joined by row, never by class: a class may hold any share of the rows.
+    gone = linked.join(first, F.col("doc_id") == F.col("stays"), "left_anti").select(F.col("doc_id").alias("gone"))
     gone = stored(gone, "near-copies").hint("merge")
     return numbered.join(gone, numbered[row] == gone["gone"], "left_anti").select(*docs.columns)
 
