@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from gamelake.llm import toxicity
 from gamelake.llm.toxicity import FUNCTION_WORDS, LANGUAGES, guess_languages, score_toxicity, train_network, word_buckets
 
 RNG = random.Random(11)
@@ -38,6 +39,15 @@ def test_held_out_texts(spark):
     assert all(r.predicted == (r.score >= 0.5) for r in found.values())
 
 
+def test_learns_from_long_texts_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 1000)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in ROWS], "doc_id long, text string")
+    docs = docs.selectExpr("doc_id", "concat(repeat('pad', 17000), ' ', text) AS text")
+    labels = spark.createDataFrame([(i, y) for i, _, y in ROWS if i < 1500], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert np.mean([found[i].predicted == y for i, _, y in ROWS[1500:]]) > 0.95
+
+
 def test_language_of_a_text_without_function_words():
     assert [LANGUAGES[k] for k in guess_languages(*word_buckets([b"", b"xyz", b"LOS xyz"]))] == ["other", "other", "es"]
 
