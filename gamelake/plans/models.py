@@ -218,16 +218,17 @@ def champion_elo_ratings(t: dict[str, DataFrame], k: float = 32.0, chunk_rows: i
 def player_teammate_components(parts: DataFrame) -> DataFrame:
     """Connected components of players linked by sharing a team in a match.
 
-    Players and (match, team) groups form a bipartite graph, so a team of
-    five adds five edges rather than ten pairs.  Team names start with ``~``,
-    which sorts after every player id, so a component is named by a player.
+    Players are numbered first, so the rounds over the graph move short numbers instead
+    of ids.  Each player is linked to the lowest number in their team, so a team of five
+    adds five edges rather than ten pairs, and teams that play together again add none.
     """
-    team = F.concat_ws("#", F.lit("~"), "match_id", F.col("team_id").cast("string"))
-    edges = parts.where(F.col("puuid").isNotNull()).select(F.col("puuid").alias("a"), team.alias("b")).distinct()
-    found = connected_components(edges).where(~F.col("node").startswith("~"))
-    labels = _freeze(found.select(F.col("node").alias("puuid"), F.col("component").alias("label")), "cc-labels")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("puuid", F.col("label").alias("component"), "component_size")
+    seats = parts.where(F.col("puuid").isNotNull()).select("puuid", "match_id", "team_id")
+    players = _freeze(seats.select("puuid").distinct().withColumn("node", F.monotonically_increasing_id()), "cc-players")
+    team = Window.partitionBy("match_id", "team_id")
+    edges = seats.join(players, "puuid").select(F.col("node").alias("a"), F.min("node").over(team).alias("b")).distinct()
+    labels = _freeze(connected_components(edges).join(players, "node").select("puuid", "component"), "cc-labels")
+    groups = labels.groupBy(F.col("component").alias("label")).agg(F.min("puuid").alias("name"), F.count(F.lit(1)).alias("component_size"))
+    return labels.join(groups, F.col("component") == F.col("label")).select("puuid", F.col("name").alias("component"), "component_size")
 
 
 # --------------------------------------------------------------- models

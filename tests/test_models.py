@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gamelake.operators.components import connected_components
 from gamelake.plans import analytics as A
 from gamelake.plans import models as M
 from gamelake.plans.load import MatchLoad
@@ -61,6 +62,21 @@ def test_bradley_terry_gradient_vanishes(ctx):
         assert abs(g) < 1e-6, c
 
 
+def test_components_move_numbers_and_keep_every_player(spark, monkeypatch):
+    moved = []
+
+    def recorded(edges):
+        moved.extend(edges.dtypes)
+        return connected_components(edges)
+
+    monkeypatch.setattr(M, "connected_components", recorded)
+    rows = [("m1", 100, "b"), ("m1", 100, "~a"), ("m1", 200, "c"), ("m2", 100, "c"), ("m2", 100, "d"), ("m2", 100, None), ("m2", 100, "d")]
+    parts = spark.createDataFrame(rows, "match_id string, team_id int, puuid string")
+    found = sorted(map(tuple, M.player_teammate_components(parts).collect()))
+    assert found == [("b", "b", 2), ("c", "c", 2), ("d", "c", 2), ("~a", "b", 2)]
+    assert {kind for _, kind in moved} == {"bigint"}
+
+
 def test_components_match_union_find(ctx):
     load, _ = ctx
     parts = load.participant_rows()
