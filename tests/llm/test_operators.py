@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -191,6 +191,39 @@ def test_likelihood_does_not_depend_on_chunks(spark, monkeypatch):
     assert [r[4:] for r in cut] == [pytest.approx(r[4:], rel=1e-5) for r in whole]
 
 
+def test_likelihood_after_several_words(spark):
+    """What follows depends on the second word back, and no follower is more frequent than the others."""
+    ends = ["north", "south", "east", "west"]
+    rows = [(i, f"{'abcd'[i % 4]} goes {ends[i % 4]}") for i in range(80)] + [(100 + i, f"a goes {w}") for i, w in enumerate(ends)]
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert all(found[100] > found[100 + i] + 1 for i in (1, 2, 3))
+
+
+@pytest.mark.parametrize("at_once", [300_000, 500])
+def test_word_contexts_equal_a_direct_count(monkeypatch, at_once):
+    """Each token's chance equals that of a plain walk from the shortest context to the longest."""
+    monkeypatch.setattr(suffix_tree, "COUNTED_TOKENS", at_once)
+    rng = np.random.default_rng(5)
+    words = np.where(rng.random(3000) < 0.6, np.arange(3000) % 7, rng.integers(0, 12, 3000)).astype(np.int32)
+    after, before, learnt = words[3:], np.stack([words[2:-1], words[1:-2], words[:-3]]), rng.random(2997) < 0.8
+    a, b = suffix_tree.follow(after, before, learnt)
+    followers = [defaultdict(Counter) for _ in range(4)]
+    for i in np.flatnonzero(learnt):
+        for length in (1, 2, 3):
+            followers[length][tuple(before[:length, i])][after[i]] += 1
+    for i in range(0, 2997, 7):
+        p, shorter = 0.01, None
+        for length in (1, 2, 3):
+            own = followers[length][tuple(before[:length, i])]
+            seen = sum(own.values())
+            if seen < 2:
+                break
+            gain = sum(n * math.log(n / seen / (shorter[w] / sum(shorter.values()))) for w, n in own.items()) if shorter else math.inf
+            if gain >= suffix_tree.LEAST_GAIN:
+                p, shorter = (own[after[i]] + len(own) * p) / (seen + len(own)), own
+        assert a[i] + b[i] * 0.01 == pytest.approx(p)
+
+
 def test_spelling_keeps_rare_contexts():
     """A context counts by how clearly it predicts, however many other bytes the corpus holds."""
     own = suffix_tree._spelling([b"qzx%d" % i for i in range(10)])
