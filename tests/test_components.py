@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from gamelake.operators import components
 from gamelake.operators.components import connected_components
+from gamelake.session import cut_lineage
 
 
 def test_long_chain_hub_and_odd_edges(spark):
@@ -15,3 +17,13 @@ def test_long_chain_hub_and_odd_edges(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_stars_take_no_further_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "cut_lineage", lambda df: written.append(df) or cut_lineage(df))
+    stars = spark.range(1, 100).select((F.col("id") % 7).alias("a"), (F.col("id") + 7).alias("b"))
+    found = {r["node"]: r["component"] for r in connected_components(stars).collect()}
+    assert found == {**{i: i for i in range(7)}, **{i + 7: i % 7 for i in range(1, 100)}}
+    # The edges, and the smallest neighbour of each node.
+    assert len(written) == 2
