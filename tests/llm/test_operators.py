@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamelake.llm import byte_bpe, packing, personal_data, suffix_tree
+from gamelake.llm import byte_bpe, packing, personal_data, suffix_tree, words
 from gamelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from gamelake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from gamelake.llm.neighbours import nearest_neighbours, search_block
@@ -224,6 +225,20 @@ def test_word_contexts_equal_a_direct_count(monkeypatch, at_once):
         assert a[i] + b[i] * 0.01 == pytest.approx(p)
 
 
+def test_hashing_words_takes_little_memory(monkeypatch):
+    """Hashing a long run of text takes a few bytes for each of its own, and cutting the run changes no hash."""
+    joined, starts, ends, _ = words.split_words([LONG.encode()] * 80, words.SPACE_SPLIT)
+    tracemalloc.start()
+    try:
+        hashes = words.hash_words(joined, starts, ends)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * len(joined)
+    monkeypatch.setattr(words, "HASHED_BYTES", 10)
+    assert (words.hash_words(joined[: ends[999] + 1], starts[:1000], ends[:1000]) == hashes[:1000]).all()
+
+
 def test_spelling_keeps_rare_contexts():
     """A context counts by how clearly it predicts, however many other bytes the corpus holds."""
     own = suffix_tree._spelling([b"qzx%d" % i for i in range(10)])
